@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import tokens
+from blotter.operators.sketches import heavy_hitters
 from blotter.operators.codes import WEAPON_KEYWORDS, explode_tokens, keyword_codes, match_any_code, parse_code_lines
 from blotter.sources import Tables, read_lines, write_parquet
 
@@ -137,3 +138,18 @@ def mo_code_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 def weapon_share_by_area_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return weapon_share_by_area(t.incidents, t.code_lines)
+
+
+def approx_frequent_mo_codes(incidents: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Codes listed at least ``min_share`` of all token occurrences, with their counts.
+
+    Uses :func:`blotter.operators.sketches.heavy_hitters`: bounded-memory
+    candidate counters, then an exact count of the (at most ``2 / min_share``)
+    candidates.
+    """
+    toks = incidents.select(F.explode(tokens("mocodes")).alias("code"))
+    return heavy_hitters(toks, "code", min_share).select(F.col("value").alias("code"), F.col("n").alias("approx_n"))
+
+
+def approx_frequent_mo_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_frequent_mo_codes(Tables(spark, root).incidents)

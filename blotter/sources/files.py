@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# Never present in text data: makes only unquoted empty fields read as NULL.
+NULL_SENTINEL = "\u0001"
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
 
 
@@ -23,7 +25,9 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
 def read_csv_strings(spark: SparkSession, path: str, **options) -> DataFrame:
     """Headered CSV with every column read as a string, values untouched.
 
-    Outer spaces are kept and empty quoted fields stay empty strings.
+    Outer spaces are kept. An unquoted empty field is NULL and a quoted empty
+    field (``""``) is an empty string, so NULL and '' both survive a round trip
+    through :func:`write_csv`.
     """
     opts = dict(CSV_DIALECT)
     opts.update(
@@ -32,6 +36,7 @@ def read_csv_strings(spark: SparkSession, path: str, **options) -> DataFrame:
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "emptyValue": "",
+            "nullValue": NULL_SENTINEL,
         }
     )
     opts.update({k: str(v) for k, v in options.items()})
@@ -63,7 +68,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str, **options) -> None:
     """Write headered CSV, replacing earlier output. Strings keep leading zeros."""
     opts = dict(CSV_DIALECT)
-    opts.update({"quoteAll": "false", "emptyValue": '""'})
+    opts.update(
+        {"quoteAll": "false", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    )
     opts.update({k: str(v) for k, v in options.items()})
     df.write.mode("overwrite").options(**opts).csv(path)
 
