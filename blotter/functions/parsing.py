@@ -18,8 +18,9 @@ from blotter.functions._util import as_col
 # Report and occurrence dates: two-digit month, day and 12-hour clock, e.g. "01/07/2010 12:00:00 AM".
 DATE_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
-INT_SHAPE = r"^-?[0-9]+$"
-DOUBLE_SHAPE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Numbers with optional outer white space; the casts below trim that white space themselves.
+INT_SHAPE = r"^\s*-?[0-9]+\s*$"
+DOUBLE_SHAPE = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def strip_outer(c) -> Column:
@@ -46,15 +47,19 @@ def strict_year(c, pattern: str = DATE_PATTERN) -> Column:
 
 
 def parse_int(c) -> Column:
-    """Integer after trimming outer white space; only an optional minus and digits qualify."""
-    s = strip_outer(c)
-    return F.when(s.rlike(INT_SHAPE), s.try_cast("int"))
+    """Integer after trimming outer white space; only an optional minus and digits qualify.
+
+    One regex check, then a cast (which trims white space itself), so no
+    trimmed copy of the string is built.
+    """
+    c = as_col(c)
+    return F.when(c.rlike(INT_SHAPE), c.try_cast("int"))
 
 
 def parse_double(c) -> Column:
     """Plain decimal or scientific number as a double, else NULL (junk, 'NaN', empty)."""
-    s = strip_outer(c)
-    return F.when(s.rlike(DOUBLE_SHAPE), s.try_cast("double"))
+    c = as_col(c)
+    return F.when(c.rlike(DOUBLE_SHAPE), c.try_cast("double"))
 
 
 def parse_money(c) -> Column:

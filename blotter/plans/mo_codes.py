@@ -61,30 +61,17 @@ def mo_code_frequency(incidents: DataFrame, code_lines: DataFrame) -> DataFrame:
     return counts.join(desc, "code", "left").select("code", "description", "n").orderBy(F.col("n").desc(), "code")
 
 
-def code_pairs(c) -> F.Column:
-    """Unordered pairs ``(a, b)`` with ``a < b`` of the distinct tokens of one row."""
-    s = F.array_sort(F.array_distinct(c))
-    return F.flatten(
-        F.transform(
-            s,
-            lambda x, i: F.transform(
-                F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("code_a"), y.alias("code_b")),
-            ),
-        )
-    )
-
-
 def mo_code_pairs(incidents: DataFrame) -> DataFrame:
     """How many incident rows list each unordered pair of different codes together.
 
-    Pairs are formed inside each row (a row lists at most a handful of codes)
+    Pairs are formed inside each row by two chained explodes of the row's
+    distinct codes (a row lists at most a handful of codes), keeping ``a < b``,
     and counted with partial aggregation.
     """
-    pairs = incidents.select(F.explode(code_pairs(tokens("mocodes"))).alias("p"))
-    return pairs.groupBy(F.col("p.code_a").alias("code_a"), F.col("p.code_b").alias("code_b")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    rows = incidents.select(F.array_distinct(tokens("mocodes")).alias("_t")).filter(F.size("_t") >= 2)
+    firsts = rows.select("_t", F.explode("_t").alias("code_a"))
+    pairs = firsts.select("code_a", F.explode("_t").alias("code_b")).filter(F.col("code_a") < F.col("code_b"))
+    return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def weapon_share_by_area(incidents: DataFrame, code_lines: DataFrame, keywords: Iterable[str] = WEAPON_KEYWORDS) -> DataFrame:
