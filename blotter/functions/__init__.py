@@ -11,7 +11,7 @@ from blotter.functions.parsing import (
     tokens,
 )
 from blotter.functions.bands import AGE_BAND_EDGES, AGE_BAND_LABELS, age_band
-from blotter.functions.status import OPEN_STATUSES, is_closed
+from blotter.functions.status import OPEN_STATUSES, flag_not_in, is_closed
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
 from blotter.functions.text import fold_case, format_line, python_pair, shortest_decimal
 
@@ -21,6 +21,7 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "OPEN_STATUSES",
     "age_band",
+    "flag_not_in",
     "fold_case",
     "format_line",
     "haversine_km",

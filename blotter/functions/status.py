@@ -13,7 +13,12 @@ from blotter.functions._util import as_col
 OPEN_STATUSES = ("UNK", "Invest Cont")
 
 
+def flag_not_in(c, values: Sequence[str]) -> Column:
+    """0 when the value is exactly one of ``values``, otherwise 1; NULL stays NULL."""
+    c = as_col(c)
+    return F.when(c.isNull(), F.lit(None).cast("int")).when(c.isin(*values), 0).otherwise(1)
+
+
 def is_closed(status, open_statuses: Sequence[str] = OPEN_STATUSES) -> Column:
     """1 when the status is not one of the open statuses, 0 when it is; NULL stays NULL."""
-    s = as_col(status)
-    return F.when(s.isNull(), F.lit(None).cast("int")).when(s.isin(*open_statuses), 0).otherwise(1)
+    return flag_not_in(status, open_statuses)

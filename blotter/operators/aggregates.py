@@ -23,6 +23,13 @@ def conditional_counts(
     )
 
 
+def rounded_ratio(num, den, scale: int = 6) -> Column:
+    """``num / den`` as a double, rounded half-up to ``scale`` decimals; NULL when ``den`` is 0."""
+    num = F.col(num) if isinstance(num, str) else num
+    den = F.col(den) if isinstance(den, str) else den
+    return F.round(F.try_divide(num.cast("double"), den.cast("double")), scale)
+
+
 def percentage(num, den, scale: int = 6) -> Column:
     """``num / den * 100`` as a double, rounded half-up to ``scale`` decimals."""
     num = F.col(num) if isinstance(num, str) else num
