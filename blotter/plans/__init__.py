@@ -11,6 +11,18 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Analyses whose DuckDB statement agrees with Spark only to the last bits of a double:
+# they use sin, cos and atan2, whose last bit differs between the JVM and DuckDB.
+INEXACT_REFERENCE = frozenset(
+    {
+        "incident_station_distances",
+        "nearest_station_per_incident",
+        "station_distance_all_incidents",
+        "weapon_station_distance",
+    }
+)
+
+
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating the result of analysis ``name`` over tables named as in ``blotter.sources``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
