@@ -1,8 +1,9 @@
 """Graph algorithms on edge DataFrames: connected components and weighted PageRank.
 
-Both iterate Spark jobs; each iteration's result is checkpointed to the
-session's shared checkpoint folder so plans stay short and lost executors
-only recompute one iteration.
+Both iterate Spark jobs. Each step reads the previous result more than once,
+so an uncut plan would double in size every step; each step's result is
+therefore checkpointed to the session's shared checkpoint folder, which also
+means a lost executor costs at most one step of recomputation.
 """
 
 from __future__ import annotations
@@ -49,9 +50,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     e = materialize(e)
     signature = None
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
+        previous = e
         e = materialize(_small_star(_large_star(e)))
         sig = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        previous.unpersist()
         if sig == signature:
             break
         signature = sig
@@ -63,6 +66,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     )
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _parts(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_PARTITION))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
     """PageRank on an undirected weighted graph.
 
@@ -72,24 +82,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     nodes; teleport is uniform. Iterates until the summed absolute change is
     below ``tol``. Returns ``(id, score)``; scores are positive and sum to 1.
     """
-    ids = nodes.select("id").distinct()
+    ids = materialize(nodes.select("id").distinct())
+    edges = materialize(edges.select("a", "b", "w"))
     n = ids.count()
     if n == 0:
         return ids.withColumn("score", F.lit(0.0))
     directed = edges.select("a", "b", "w").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     strength = directed.groupBy("a").agg(F.sum("w").alias("total_w"))
-    trans = materialize(directed.join(strength, "a").select(F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("w") / F.col("total_w")).alias("p")))
-    info = materialize(ids.join(strength, ids["id"] == strength["a"], "left").select("id", F.col("total_w").isNull().alias("dangling")))
+    trans = directed.join(strength, "a").select(F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("w") / F.col("total_w")).alias("p"))
+    # Size partitions by row counts: the graph is as large as the code vocabulary,
+    # which does not grow with the incidents, so default shuffle widths are mostly empty tasks.
+    trans = materialize(trans.repartition(_parts(2 * edges.count()), "src"))
+    info = ids.join(strength, ids["id"] == strength["a"], "left").select("id", F.col("total_w").isNull().alias("dangling"))
+    info = materialize(info.repartition(_parts(n), "id"))
     rank = materialize(info.select("id", "dangling", F.lit(1.0 / n).alias("r")))
     dangling_mass = rank.filter("dangling").agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for step in range(1, max_iter + 1):
         contrib = trans.join(rank.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("r")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = rank.join(contrib, rank["id"] == contrib["dst"], "left").select(
+        new = rank.join(contrib, rank["id"] == contrib["dst"], "left").repartition(_parts(n), "id").select(
             "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r_new"), F.col("r").alias("r_old")
         )
         new = materialize(new)
         stats = new.agg(F.sum(F.abs(F.col("r_new") - F.col("r_old"))), F.sum(F.when(F.col("dangling"), F.col("r_new")))).first()
+        rank.unpersist()
         rank = new.select("id", "dangling", F.col("r_new").alias("r"))
         dangling_mass = stats[1] or 0.0
         if stats[0] < tol:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +33,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint: cuts the lineage and pins the rows so that reused
-    or re-executed branches see exactly the same data, even after executor loss."""
+    or re-executed branches see exactly the same data, even after executor loss.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (an uncached checkpoint computes it twice: once to count, once to write).
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+

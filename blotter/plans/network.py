@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions import EARTH_RADIUS_KM, haversine_km, tokens
 from blotter.operators.aggregates import dedupe_by_key
 from blotter.operators.graph import connected_components, pagerank
+from blotter.operators.lineage import materialize
 from blotter.plans.incidents import geocoded_incidents
 from blotter.plans.mo_codes import mo_code_pairs
 from blotter.sources import Tables
@@ -62,8 +63,8 @@ def incident_proximity_clusters(incidents: DataFrame, radius_km: float = 0.05) -
     """
     located = geocoded_incidents(incidents)
     survivors = dedupe_by_key(located, ["dr_no"], ["area_name", "lat", "lon"]).select("dr_no", "lat", "lon")
-    nodes = survivors.groupBy("lat", "lon").agg(F.min("dr_no").alias("id"))
-    nodes = nodes.select("id", "lat", "lon")
+    survivors = materialize(survivors)
+    nodes = materialize(survivors.groupBy("lat", "lon").agg(F.min("dr_no").alias("id")).select("id", "lat", "lon"))
     bounds = nodes.agg(F.max(F.abs("lat"))).first()[0]
     if bounds is None:
         return survivors.select("dr_no", F.col("dr_no").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size"))
