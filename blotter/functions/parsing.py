@@ -21,6 +21,15 @@ DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
 # Numbers with optional outer white space; the casts below trim that white space themselves.
 INT_SHAPE = r"^\s*-?[0-9]+\s*$"
 DOUBLE_SHAPE = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_SPACE = " \t\n\r\f\u000b"
+# Characters a plain decimal or scientific number may contain.
+_DOUBLE_CHARS = "0123456789.+-eE" + _SPACE
+_INT_CHARS = "0123456789-" + _SPACE
+
+
+def _only(c: Column, allowed: str) -> Column:
+    """True when ``c`` has no character outside ``allowed`` (a native per-character map, no regex)."""
+    return F.translate(c, allowed, "") == ""
 
 
 def strip_outer(c) -> Column:
@@ -49,17 +58,22 @@ def strict_year(c, pattern: str = DATE_PATTERN) -> Column:
 def parse_int(c) -> Column:
     """Integer after trimming outer white space; only an optional minus and digits qualify.
 
-    One regex check, then a cast (which trims white space itself), so no
-    trimmed copy of the string is built.
+    A character check, then a cast (which trims white space itself and rejects
+    signs in the wrong place), so no regex runs and no trimmed copy is built.
     """
     c = as_col(c)
-    return F.when(c.rlike(INT_SHAPE), c.try_cast("int"))
+    return F.when(_only(c, _INT_CHARS), c.try_cast("int"))
 
 
 def parse_double(c) -> Column:
-    """Plain decimal or scientific number as a double, else NULL (junk, 'NaN', empty)."""
+    """Plain decimal or scientific number as a double, else NULL (junk, 'NaN', empty).
+
+    The cast accepts the number forms (with outer white space); the character
+    check rejects what the cast would also accept but is not a plain number:
+    'NaN', 'Infinity', type suffixes such as '1.5d' and hexadecimal forms.
+    """
     c = as_col(c)
-    return F.when(c.rlike(DOUBLE_SHAPE), c.try_cast("double"))
+    return F.when(_only(c, _DOUBLE_CHARS), c.try_cast("double"))
 
 
 def parse_money(c) -> Column:
@@ -74,6 +88,10 @@ def pad_zip(c, width: int = 5) -> Column:
 
 
 def tokens(c, sep: str = " ") -> Column:
-    """Split at single separators and drop empty tokens; NULL input gives NULL."""
+    """Split at single separators and drop empty tokens; NULL input gives NULL.
+
+    ``array_remove`` is a native expression (a lambda ``filter`` would be
+    interpreted element by element).
+    """
     parts = F.split(as_col(c), re.escape(sep))
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.array_remove(parts, "")
