@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Raises if none is configured: reliable checkpoints must go to storage that
-    all executors and the driver share, which only the deployment can name.
+    On a cluster it must be configured: reliable checkpoints must go to storage
+    that all executors and the driver share, which only the deployment can
+    name. A local-mode session without one (a single machine, as in tests) gets
+    a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
