@@ -114,3 +114,26 @@ def approx_distinct_incidents_by_area_job(spark: SparkSession, root: str) -> Dat
 def approx_victim_age_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_victim_age_quartiles(Tables(spark, root).incidents)
 
+
+
+def reporting_delay_quantiles_by_area(incidents: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of days from occurrence to report, per area.
+
+    Rows as in :func:`reporting_delay_by_area`; ``percentile_approx`` keeps a
+    bounded summary per area, so a very large area needs no more memory than a
+    small one. Each value is an actual delay whose rank is within
+    ``n / accuracy`` of the exact rank.
+    """
+    df = incidents.select("area_name", F.datediff(strict_date("date_rptd"), strict_date("date_occ")).alias("delay"))
+    df = df.filter(F.col("area_name").isNotNull() & F.col("delay").isNotNull())
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return (
+        df.groupBy("area_name")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        .select("area_name", "n", F.col("q")[0].alias("p50_delay_days"), F.col("q")[1].alias("p90_delay_days"))
+        .orderBy("area_name")
+    )
+
+
+def reporting_delay_quantiles_by_area_job(spark: SparkSession, root: str) -> DataFrame:
+    return reporting_delay_quantiles_by_area(Tables(spark, root).incidents)

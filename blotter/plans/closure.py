@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import OPEN_STATUSES, is_closed, strict_year
@@ -120,3 +120,23 @@ def closure_rate_leaders_job(spark: SparkSession, root: str) -> DataFrame:
 
 def closure_rate_leaders_sql_job(spark: SparkSession, root: str) -> DataFrame:
     return closure_rate_leaders_sql(spark, Tables(spark, root).incidents)
+
+
+def closure_rate_change_by_area(incidents: DataFrame, open_statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Each area's closed-case rate per report year next to its rate in the area's previous year with cases.
+
+    ``change`` is the rate minus the previous rate, rounded half-up to 6
+    decimals; both are NULL for an area's first year. The window runs over the
+    aggregated (year, area) rows, so each area holds one row per year.
+    """
+    rates = closure_rate_by_year_area(incidents, open_statuses)
+    w = Window.partitionBy("area_name").orderBy("year")
+    prev = F.lag("closed_case_rate").over(w)
+    return rates.select(
+        "area_name", "year", "total", "closed_case_rate", prev.alias("previous_rate"),
+        F.round(F.col("closed_case_rate") - prev, 6).alias("change"),
+    ).orderBy("area_name", "year")
+
+
+def closure_rate_change_by_area_job(spark: SparkSession, root: str) -> DataFrame:
+    return closure_rate_change_by_area(Tables(spark, root).incidents)

@@ -170,3 +170,20 @@ def test_sampled_estimate_within_bound_and_reproducible(spark, odd_root):
     exact = {r.age_group: r.n for r in age_bands.assault_age_bands(inc).collect()}
     for band, n in exact.items():
         assert abs(est.get(band, 0.0) - n) <= 4 * math.sqrt(n * (1 - f) / f)
+
+
+def test_delay_quantiles_within_rank_error(spark, odd_root):
+    from blotter.functions import strict_date
+
+    inc = Tables(spark, odd_root).incidents
+    got = {r.area_name: r for r in activity.reporting_delay_quantiles_by_area(inc).collect()}
+    rows = inc.select("area_name", F.datediff(strict_date("date_rptd"), strict_date("date_occ")).alias("d")).collect()
+    delays = defaultdict(list)
+    for r in rows:
+        if r.area_name is not None and r.d is not None:
+            delays[r.area_name].append(r.d)
+    assert set(got) == set(delays)
+    for area, vals in delays.items():
+        assert got[area].n == len(vals)
+        assert _rank_ok(vals, got[area].p50_delay_days, 0.5, 0.01)
+        assert _rank_ok(vals, got[area].p90_delay_days, 0.9, 0.01)
