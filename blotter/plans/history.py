@@ -42,6 +42,25 @@ def upsert(current: DataFrame, updates: DataFrame, key: str = "dr_no") -> DataFr
     return incident_master_merge(current, updates, key)
 
 
+def write_current_table(current: DataFrame, path: str, num_files: int, key: str = "dr_no") -> None:
+    """Write a resolved table clustered by key: ``num_files`` files hash-partitioned
+    and sorted on ``key``, so readers can prune by key ranges inside each file."""
+    current.repartition(num_files, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+
+
+def upsert_table(spark: SparkSession, current_path: str, updates: DataFrame, out_path: str, num_files: int, key: str = "dr_no") -> DataFrame:
+    """Upsert ``updates`` into the table at ``current_path`` and write the result to ``out_path``.
+
+    The output goes to a new path (Spark cannot overwrite a table it is
+    reading); running it again with the same inputs writes the same rows.
+    """
+    if current_path.rstrip("/") == out_path.rstrip("/"):
+        raise ValueError("write the upserted table to a new path")
+    merged = upsert(spark.read.parquet(current_path), updates, key)
+    write_current_table(merged, out_path, num_files, key)
+    return spark.read.parquet(out_path)
+
+
 def cross_file_duplicates(early: DataFrame, late: DataFrame) -> DataFrame:
     """Report numbers occurring at least twice over both files, with their count in each."""
     tagged = early.select("dr_no", F.lit(1).alias("e"), F.lit(0).alias("l")).unionByName(
