@@ -17,7 +17,8 @@ from blotter.functions._util import as_col
 
 # Report and occurrence dates: two-digit month, day and 12-hour clock, e.g. "01/07/2010 12:00:00 AM".
 DATE_PATTERN = "MM/dd/yyyy hh:mm:ss a"
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
+# The same shape as a regex, with the clock checked too (hour 01-12, minutes and seconds 00-59).
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
 # Numbers with optional outer white space; the casts below trim that white space themselves.
 INT_SHAPE = r"^\s*-?[0-9]+\s*$"
 DOUBLE_SHAPE = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -40,19 +41,22 @@ def strip_outer(c) -> Column:
     return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
 
 
-def strict_date(c, pattern: str = DATE_PATTERN, shape: str = DATE_SHAPE) -> Column:
+def strict_date(c, shape: str = DATE_SHAPE) -> Column:
     """Calendar day of a ``MM/dd/yyyy hh:mm:ss AM|PM`` string, else NULL.
 
-    The shape regex rejects unpadded fields, ISO dates and lower-case markers;
-    ``try_to_date`` rejects impossible days such as 02/30.
+    The regex rejects unpadded fields, ISO dates, lower-case markers and
+    impossible clock times; the day is then rebuilt as ``yyyy-MM-dd`` and cast,
+    which rejects impossible days such as 02/30. Equivalent to parsing with
+    :data:`DATE_PATTERN`, without a formatter call per row.
     """
     c = as_col(c)
-    return F.when(c.rlike(shape), F.try_to_date(c, pattern))
+    iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    return F.when(c.rlike(shape), iso.try_cast("date"))
 
 
-def strict_year(c, pattern: str = DATE_PATTERN) -> Column:
+def strict_year(c) -> Column:
     """Calendar year of a strict report-date string, else NULL."""
-    return F.year(strict_date(c, pattern))
+    return F.year(strict_date(c))
 
 
 def parse_int(c) -> Column:
