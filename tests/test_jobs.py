@@ -190,3 +190,23 @@ def test_union_by_position_takes_first_names(spark):
     out = union_by_position(a, b)
     assert out.columns == ["p", "q"] and out.count() == 2
     assert out.filter(F.col("p") == "2").first().q == "y"
+
+
+def test_division_case_load_agrees_with_parts(spark, odd_root):
+    from blotter.plans import dashboard
+    from blotter.sources import Tables
+
+    t = Tables(spark, odd_root)
+    board = {r.division: r for r in dashboard.division_case_load(t.incidents, t.stations, t.code_lines).collect()}
+    roster = {r.division for r in stations.station_roster_clean(t.stations).collect()}
+    assert set(board) == roster
+    share = {r.area: r for r in mo_codes.weapon_share_by_area(t.incidents, t.code_lines).collect()}
+    dist = {r.division: r for r in stations.station_distance_all_incidents(t.incidents, t.stations).collect()}
+    for div, row in board.items():
+        if div in share:
+            assert (row.n_incidents, row.n_weapon_incidents) == (share[div].n_incidents, share[div].n_weapon)
+        else:
+            assert row.n_incidents == 0 and row.n_rows == 0
+        if div in dist:
+            assert row.n_located == dist[div].n
+            assert row.average_distance_km == pytest.approx(dist[div].average_distance_km, rel=1e-12)
