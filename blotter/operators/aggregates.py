@@ -1,11 +1,12 @@
-"""Grouped aggregates. All of them use Spark's partial (map-side) aggregation,
-so a hot key is combined inside each task before the shuffle."""
+"""Grouped aggregates and de-duplication. All of them reduce rows inside each
+task before the shuffle (partial aggregation or a per-task group limit), so a
+hot key is combined before it moves."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,12 +55,15 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     """One row per key.
 
     With ``order_by`` the survivor is the row with the smallest ``order_by``
-    values (NULLs first), chosen by a ``min`` over a struct: that aggregates
-    partially inside each task, so a key holding a large share of the rows never
-    lands whole in one task, unlike a window. Without it, an arbitrary row is kept.
+    values (NULLs first) and then the smallest remaining columns, so the choice
+    is deterministic. It is written as ``row_number() == 1``, which Spark plans
+    as a ``WindowGroupLimit`` on both sides of the shuffle: every map task
+    forwards at most one row per key, so a key holding a large share of the rows
+    never arrives whole in one task. Without ``order_by`` an arbitrary row is kept.
     """
     if not order_by:
         return df.dropDuplicates(list(keys))
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.min(F.struct(*[F.col(c) for c in [*order_by, *rest]])).alias("_best")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order_by, *rest]]).select(*df.columns)
+    ordering = [F.col(c).asc_nulls_first() for c in [*order_by, *rest]]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.aggregates import dedupe_by_key
 from blotter.sources import Tables
 
 PRIORITY = "_priority"
@@ -18,15 +19,13 @@ def tag_priority(df: DataFrame, priority: int) -> DataFrame:
 def resolve_current(tagged: DataFrame, key: str = "dr_no") -> DataFrame:
     """One row per key: lowest priority first, then the smallest row column by column, NULLs first.
 
-    Implemented as ``min`` over a struct of (priority, columns in table order):
-    Spark combines it inside each task before shuffling on the key, the result
-    does not depend on arrival order, and applying the same rows again changes
-    nothing (``min`` is idempotent), which makes upserts replay-safe.
+    The choice does not depend on arrival order, and applying the same rows
+    again changes nothing (the minimum of a set is unchanged by repeats), which
+    makes upserts replay-safe. See :func:`blotter.operators.aggregates.dedupe_by_key`
+    for how the shuffle stays safe when one key holds many rows.
     """
     cols = [c for c in tagged.columns if c != PRIORITY]
-    rest = [c for c in cols if c != key]
-    best = F.min(F.struct(F.col(PRIORITY), *[F.col(c) for c in rest])).alias("_best")
-    return tagged.groupBy(key).agg(best).select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in cols])
+    return dedupe_by_key(tagged, [key], [PRIORITY]).select(*cols)
 
 
 def incident_master_merge(early: DataFrame, late: DataFrame, key: str = "dr_no") -> DataFrame:
