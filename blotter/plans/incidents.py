@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import age_band, is_closed, parse_double, parse_int, strict_date, strict_year, tokens
 from blotter.operators.rows import drop_missing, drop_zero_coordinates, filter_contains, union_by_name, union_by_position
-from blotter.sources import Tables, write_parquet
+from blotter.sources import EARLY_INCIDENTS, LATE_INCIDENTS, Tables, write_parquet
 
 ASSAULT_PHRASE = "AGGRAVATED ASSAULT"
 
@@ -101,6 +101,9 @@ def incident_files_union_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_files_union_by_position_job(spark: SparkSession, root: str) -> DataFrame:
-    """Both period files appended by column position; names from the earlier file."""
+    """Both period files appended by column position; names from the earlier file.
+
+    The files are read with their stored schemas, so the column order is the files' own.
+    """
     t = Tables(spark, root)
-    return union_by_position(t.early, t.late)
+    return union_by_position(t.table(EARLY_INCIDENTS), t.table(LATE_INCIDENTS))

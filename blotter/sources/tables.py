@@ -49,9 +49,38 @@ INCIDENT_COLUMNS = (
 )
 
 
+# Columns of the lookup tables, in file order; every column is a nullable string.
+STATION_COLUMNS = ("fid", "division", "location", "prec", "x", "y")
+CODE_LINE_COLUMNS = ("value",)
+POPULATION_COLUMNS = (
+    "zip_code",
+    "total_population",
+    "median_age",
+    "total_males",
+    "total_females",
+    "total_households",
+    "average_household_size",
+)
+INCOME_COLUMNS = ("zip_code", "community", "estimated_median_income")
+
+
+def string_schema(columns) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
 def incident_schema() -> T.StructType:
     """Declared all-string schema of an incident file (used by streaming reads)."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in INCIDENT_COLUMNS])
+    return string_schema(INCIDENT_COLUMNS)
+
+
+DECLARED = {
+    EARLY_INCIDENTS: INCIDENT_COLUMNS,
+    LATE_INCIDENTS: INCIDENT_COLUMNS,
+    STATIONS: STATION_COLUMNS,
+    CODE_LINES: CODE_LINE_COLUMNS,
+    POPULATION: POPULATION_COLUMNS,
+    INCOME: INCOME_COLUMNS,
+}
 
 
 def _path(root: str, name: str) -> str:
@@ -59,7 +88,12 @@ def _path(root: str, name: str) -> str:
 
 
 class Tables:
-    """Lazy access to the standard tables below ``root``."""
+    """Lazy access to the standard tables below ``root``.
+
+    The named tables are read with their declared all-string schemas, so no
+    file footer is read to infer them and a file with extra columns still reads
+    the same columns. :meth:`table` reads any table with its schema as stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,18 +103,20 @@ class Tables:
         return _path(self.root, name)
 
     def table(self, name: str) -> DataFrame:
+        """A table with the schema stored in its files."""
         return self.spark.read.parquet(self.path(name))
 
-    def incident_file(self, name: str) -> DataFrame:
-        return self.table(name)
+    def declared(self, name: str) -> DataFrame:
+        """A standard table read with its declared all-string schema."""
+        return self.spark.read.schema(string_schema(DECLARED[name])).parquet(self.path(name))
 
     @property
     def early(self) -> DataFrame:
-        return self.table(EARLY_INCIDENTS)
+        return self.declared(EARLY_INCIDENTS)
 
     @property
     def late(self) -> DataFrame:
-        return self.table(LATE_INCIDENTS)
+        return self.declared(LATE_INCIDENTS)
 
     @property
     def incidents(self) -> DataFrame:
@@ -89,21 +125,21 @@ class Tables:
 
     def incidents_with_source(self, source_col: str = "source") -> DataFrame:
         """Both period files with a column naming the file each row came from."""
-        parts = [self.table(n).withColumn(source_col, F.lit(n)) for n in INCIDENT_FILES]
+        parts = [self.declared(n).withColumn(source_col, F.lit(n)) for n in INCIDENT_FILES]
         return reduce(DataFrame.unionByName, parts)
 
     @property
     def stations(self) -> DataFrame:
-        return self.table(STATIONS)
+        return self.declared(STATIONS)
 
     @property
     def code_lines(self) -> DataFrame:
-        return self.table(CODE_LINES)
+        return self.declared(CODE_LINES)
 
     @property
     def population(self) -> DataFrame:
-        return self.table(POPULATION)
+        return self.declared(POPULATION)
 
     @property
     def income(self) -> DataFrame:
-        return self.table(INCOME)
+        return self.declared(INCOME)
