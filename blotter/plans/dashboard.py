@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions import is_closed
 from blotter.operators.aggregates import percentage
 from blotter.plans.mo_codes import weapon_share_by_area
-from blotter.plans.stations import _distance_summary, clean_stations
+from blotter.plans.stations import nearest_station_by_incident, clean_stations
 from blotter.plans.incidents import geocoded_incidents
 from blotter.sources import Tables
 
@@ -34,7 +34,7 @@ def division_case_load(incidents: DataFrame, stations: DataFrame, code_lines: Da
         F.col("area").alias("division"), F.col("n_incidents"), F.col("n_weapon").alias("n_weapon_incidents")
     )
     distance = (
-        _distance_summary(geocoded_incidents(incidents), stations)
+        nearest_station_by_incident(geocoded_incidents(incidents), stations)
         .groupBy("division")
         .agg(F.count(F.lit(1)).alias("n_located"), F.avg("distance_km").alias("average_distance_km"))
     )

@@ -62,8 +62,8 @@ def unmatched_area_names(incidents: DataFrame, stations: DataFrame) -> DataFrame
     return sort_by_measure(unmatched, "n", ["area_name"])
 
 
-def _distance_summary(located: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per report number (smallest area, lat, lon), its nearest same-division station, per division."""
+def nearest_station_by_incident(located: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per report number (its smallest area, lat, lon) with its division and the km to that division's nearest station."""
     survivors = dedupe_by_key(located.select("dr_no", "area_name", "lat", "lon"), ["dr_no"], ["area_name", "lat", "lon"])
     nearest = nearest_within_key(survivors, clean_stations(stations))
     return nearest.select(F.upper("area_name").alias("division"), "dr_no", "distance_km")
@@ -80,7 +80,7 @@ def weapon_incident_distances(incidents: DataFrame, stations: DataFrame, code_li
     typed = located.select("dr_no", "area_name", parse_double("lat").alias("lat"), parse_double("lon").alias("lon"), "mocodes")
     typed = typed.filter((F.col("lat") != 0) & (F.col("lon") != 0))
     weapon_rows = match_any_code(typed, weapon_code_list(code_lines, keywords))
-    return _distance_summary(weapon_rows, stations)
+    return nearest_station_by_incident(weapon_rows, stations)
 
 
 def _per_division(distances: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def weapon_station_distance(incidents: DataFrame, stations: DataFrame, code_line
 
 def station_distance_all_incidents(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per division: distinct located incidents of any kind and their mean km to the nearest station."""
-    return _per_division(_distance_summary(geocoded_incidents(incidents), stations))
+    return _per_division(nearest_station_by_incident(geocoded_incidents(incidents), stations))
 
 
 def approx_station_distance_quantiles(
