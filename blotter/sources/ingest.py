@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -19,23 +20,42 @@ def dataset_stem(path: str) -> str:
     return name.split(".", 1)[0] if "." in name else name
 
 
+def normalize_header(name: str) -> str:
+    """Column name as the jobs expect it: lower case, runs of other characters as one '_'.
+
+    'Date Rptd' -> 'date_rptd', 'AREA NAME' -> 'area_name', 'Zip Code' -> 'zip_code'.
+    """
+    return re.sub(r"[^0-9a-z]+", "_", name.lower()).strip("_")
+
+
 def _named(sources: Mapping[str, str] | Sequence[str]) -> dict[str, str]:
     if isinstance(sources, Mapping):
         return dict(sources)
     return {dataset_stem(p): p for p in sources}
 
 
-def csv_to_parquet(spark: SparkSession, sources: Mapping[str, str] | Sequence[str], out_dir: str) -> DataFrame:
+def csv_to_parquet(
+    spark: SparkSession, sources: Mapping[str, str] | Sequence[str], out_dir: str, normalize_headers: bool = False
+) -> DataFrame:
     """Convert each headered CSV into its own all-string Parquet dataset ``<out_dir>/<stem>.parquet``.
 
     No type inference, trimming, deduplication or filtering: values are copied
-    as text and NULL stays NULL. Earlier output is replaced. Returns one row per
-    source with the row count of the written dataset, read back from Parquet.
+    as text and NULL stays NULL. Column names are the header names, or with
+    ``normalize_headers`` the names the jobs expect (see :func:`normalize_header`),
+    for raw files whose headers are written like 'Date Rptd'. Earlier output is
+    replaced. Returns one row per source with the row count of the written
+    dataset, read back from Parquet.
     """
     counts = []
     for name, path in _named(sources).items():
         target = f"{out_dir.rstrip('/')}/{name}.parquet"
-        write_parquet(read_csv_strings(spark, path), target)
+        df = read_csv_strings(spark, path)
+        if normalize_headers:
+            renamed = [normalize_header(c) for c in df.columns]
+            if len(set(renamed)) != len(renamed):
+                raise ValueError(f"headers of {path} collide after normalising: {df.columns}")
+            df = df.toDF(*renamed)
+        write_parquet(df, target)
         counts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("source"), "n_rows"))
     return reduce(DataFrame.unionByName, counts)
 

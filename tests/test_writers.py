@@ -54,3 +54,23 @@ def test_command_line_runs_a_job(spark, sample_root, scratch):
 
     assert main(["run", "assault_age_bands", "--root", sample_root, "--out", f"{scratch}/bands"]) == 0
     assert spark.read.parquet(f"{scratch}/bands").count() > 0
+
+
+def test_ingest_normalises_raw_headers(spark, scratch):
+    from blotter.plans import age_bands
+    from blotter.sources import Tables
+    from blotter.sources.ingest import csv_to_parquet, normalize_header
+
+    assert [normalize_header(h) for h in ["DR_NO", "Date Rptd", "AREA NAME", "Crm Cd Desc", "Part 1-2", "Zip Code"]] == [
+        "dr_no", "date_rptd", "area_name", "crm_cd_desc", "part_1_2", "zip_code"
+    ]
+    path = f"{scratch}/crimes_2010_2019.csv"
+    # made-up raw incident rows with spaced, mixed-case headers and an extra column
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("DR_NO,Date Rptd,AREA NAME,Crm Cd Desc,Vict Age,Part 1-2\n")
+        fh.write('1,01/02/2020 12:00:00 AM,Central Bay,"AGGRAVATED ASSAULT, OTHER", 17 ,1\n')
+        fh.write("2,01/03/2020 12:00:00 AM,Central Bay,AGGRAVATED ASSAULT,30,1\n")
+    out = f"{scratch}/parquet"
+    assert [tuple(r) for r in csv_to_parquet(spark, [path], out, normalize_headers=True).collect()] == [("crimes_2010_2019", 2)]
+    early = Tables(spark, out).early
+    assert sorted(tuple(r) for r in age_bands.assault_age_bands(early).collect()) == [("Ενήλικοι", 1), ("Παιδιά", 1)]
