@@ -2,7 +2,7 @@
 
 All parsers are null-safe and never raise under ANSI mode: input that does not
 match the expected format becomes NULL. They are built from native Spark
-expressions (regex guards plus ``try_*`` conversions) so they stay inside
+expressions (shape checks plus ``try_*`` conversions) so they stay inside
 whole-stage code generation.
 """
 
@@ -19,9 +19,7 @@ from blotter.functions._util import as_col
 DATE_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 # The same shape as a regex, with the clock checked too (hour 01-12, minutes and seconds 00-59).
 DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
-# Numbers with optional outer white space; the casts below trim that white space themselves.
-INT_SHAPE = r"^\s*-?[0-9]+\s*$"
-DOUBLE_SHAPE = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# White space a number may carry around it; the casts below trim it themselves.
 _SPACE = " \t\n\r\f\u000b"
 # Characters a plain decimal or scientific number may contain.
 _DOUBLE_CHARS = "0123456789.+-eE" + _SPACE
