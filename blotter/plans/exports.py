@@ -40,13 +40,16 @@ def export_lines(lines: DataFrame, path: str) -> None:
 
 
 def closure_leaders_text_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """The closure-rate leaders as tab-separated lines (year, area, rate with six decimals, rank)."""
     return closure_leader_lines(closure_rate_leaders(Tables(spark, root).incidents))
 
 
 def assault_age_bands_text_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """The aggravated-assault age-band counts as printed ``('label', n)`` lines, largest first."""
     return age_band_lines(assault_age_bands(Tables(spark, root).incidents))
 
 
 def income_per_person_text_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Income per person as printed ``('zip', value)`` lines, one per joined row."""
     t = Tables(spark, root)
     return income_lines(income_per_person(t.population, t.income))
