@@ -74,3 +74,22 @@ def test_ingest_normalises_raw_headers(spark, scratch):
     assert [tuple(r) for r in csv_to_parquet(spark, [path], out, normalize_headers=True).collect()] == [("crimes_2010_2019", 2)]
     early = Tables(spark, out).early
     assert sorted(tuple(r) for r in age_bands.assault_age_bands(early).collect()) == [("Ενήλικοι", 1), ("Παιδιά", 1)]
+
+
+def test_command_line_streams_once(spark, odd_root, scratch):
+    import glob
+    import os
+    import shutil
+
+    from blotter.__main__ import main
+
+    source = f"{scratch}/arriving"
+    os.makedirs(source)
+    for path in glob.glob(f"{odd_root}/crimes_*.parquet"):
+        shutil.copy(path, source)
+    assert main(["stream", "weapon_alerts", "--source", source, "--work", f"{scratch}/w", "--root", odd_root]) == 0
+    from blotter.plans import mo_codes
+    from blotter.sources import Tables
+
+    t = Tables(spark, odd_root)
+    assert spark.read.parquet(f"{scratch}/w/sink").count() == mo_codes.weapon_incidents(t.incidents, t.code_lines).count()
