@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import haversine_km
+from blotter.functions.geo import haversine_sql
 
 
 def join_ignore_case(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
@@ -48,13 +48,8 @@ def nearest_within_key(
     """
     sets = station_sets(sites, site_key, site_lat, site_lon, site_id)
     joined = points.join(sets, F.upper(F.col(point_key)) == F.col("_site_key"), "inner")
-    plat, plon = F.col(point_lat), F.col(point_lon)
-    best = F.array_min(
-        F.transform(
-            "_sites",
-            lambda s: F.struct(haversine_km(plat, plon, s["lat"], s["lon"]).alias("d"), s["id"].alias("id")),
-        )
-    )
+    distance = haversine_sql(f"`{point_lat}`", f"`{point_lon}`", "s.lat", "s.lon")
+    best = F.expr(f"array_min(transform(_sites, s -> named_struct('d', {distance}, 'id', s.id)))")
     return joined.withColumn("_best", best).select(
         *points.columns, F.col("_best.id").alias(site_id), F.col("_best.d").alias("distance_km")
     )
