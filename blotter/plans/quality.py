@@ -1,4 +1,4 @@
-"""Data-quality checks on incident rows: per-row verdicts and per-file counts."""
+"""Data-quality checks on incident rows: per-row results and per-file counts."""
 
 from __future__ import annotations
 
@@ -40,22 +40,22 @@ def with_reasons(incidents: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_incidents(incidents: DataFrame) -> DataFrame:
-    """One verdict per input row: dr_no, valid, and the failed checks in order."""
+    """One row per input row: dr_no, valid, and the failed checks in order."""
     return with_reasons(incidents).select("dr_no", "valid", "reasons")
 
 
 def split_incidents(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid rows as the typed table, and quarantined raw rows with their reasons."""
-    judged = with_reasons(incidents)
-    valid = typed_incidents(judged.filter("valid").drop("reasons", "valid"))
-    bad = judged.filter(~F.col("valid")).drop("valid")
+    checked = with_reasons(incidents)
+    valid = typed_incidents(checked.filter("valid").drop("reasons", "valid"))
+    bad = checked.filter(~F.col("valid")).drop("valid")
     return valid, bad
 
 
 def write_quarantine(incidents: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write valid rows (typed) and quarantined raw rows (with reasons) as two Parquet tables.
 
-    The verdicts are computed once per write; both writes read the same input.
+    The checks are computed once per write; both writes read the same input.
     """
     valid, bad = split_incidents(incidents)
     write_parquet(valid, valid_path)
