@@ -21,8 +21,9 @@ def sequence_within(
 
     A window partitioned by the group would send a whole group to one task. Instead:
 
-    1. a global sort on (group, order) range-partitions the rows, so a large
-       group is split over many partitions;
+    1. a global sort on (group, order, row tag) range-partitions the rows, so a
+       large group is split over many partitions; the row tag (unique per row,
+       assigned before the sort) lets even a run of identical rows be split;
     2. each row gets its partition id and position within the partition, and the
        tagged rows are checkpointed so the two uses below read identical data;
     3. a small table of (partition, group) -> row count and first position gives,
@@ -33,7 +34,7 @@ def sequence_within(
     """
     keys = [F.col(c) for c in group_by]
     ordering = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.orderBy(*keys, *ordering)
+    ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*keys, *ordering, "_tie").drop("_tie")
     tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)).drop("_mid")
     if checkpoint:

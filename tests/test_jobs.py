@@ -210,3 +210,18 @@ def test_division_case_load_agrees_with_parts(spark, odd_root):
         if div in dist:
             assert row.n_located == dist[div].n
             assert row.average_distance_km == pytest.approx(dist[div].average_distance_km, rel=1e-12)
+
+
+def test_sequence_splits_a_run_of_identical_rows(spark):
+    from blotter.operators.sequence import sequence_within
+
+    same = [("A", "1")] * 300 + [("A", "0")] * 5 + [("B", "2")] * 7
+    df = spark.createDataFrame(same, "g string, k string").repartition(6)
+    out = sequence_within(df, ["g"], ["k"], "seq")
+    got = sorted((r.g, r.seq, r.k) for r in out.collect())
+    expected = sorted([("A", i + 1, "0") for i in range(5)] + [("A", i + 6, "1") for i in range(300)] + [("B", i + 1, "2") for i in range(7)])
+    assert got == expected
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    with_tie = [len(p) for p in tagged.repartitionByRange(6, "g", "k", "_tie").rdd.glom().collect()]
+    without_tie = [len(p) for p in tagged.repartitionByRange(6, "g", "k").rdd.glom().collect()]
+    assert max(without_tie) >= 300 and max(with_tie) < 300
