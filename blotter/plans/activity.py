@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import parse_int, strict_date, strict_year
+from blotter.functions import parse_int, strict_date, strict_year, strip_outer
 from blotter.operators.aggregates import count_by
 from blotter.operators.sequence import sequence_within
 from blotter.operators.windows import sort_by_measure, top_k_per_group
@@ -137,3 +137,23 @@ def reporting_delay_quantiles_by_area(incidents: DataFrame, accuracy: int = 1000
 
 def reporting_delay_quantiles_by_area_job(spark: SparkSession, root: str) -> DataFrame:
     return reporting_delay_quantiles_by_area(Tables(spark, root).incidents)
+
+
+def area_name_variants(incidents: DataFrame) -> DataFrame:
+    """Each spelling of an area name under its normalised key, with row counts.
+
+    The key is the name upper-cased with outer white space removed; ``n_variants``
+    counts the distinct spellings sharing the key, so keys above 1 show names
+    that split one area's counts ('Cedar Flats' and 'cedar flats', 'Northgate '
+    with a trailing space). NULL names are left out.
+    """
+    counts = count_by(incidents.filter(F.col("area_name").isNotNull()).select("area_name"), ["area_name"])
+    keyed = counts.withColumn("area_key", F.upper(strip_outer("area_name")))
+    w = Window.partitionBy("area_key")
+    return keyed.select(
+        "area_key", "area_name", "n", F.count(F.lit(1)).over(w).alias("n_variants")
+    ).orderBy("area_key", F.col("n").desc(), "area_name")
+
+
+def area_name_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return area_name_variants(Tables(spark, root).incidents)

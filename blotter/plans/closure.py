@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import OPEN_STATUSES, is_closed, strict_year
+from blotter.functions import OPEN_STATUSES, is_closed, strict_date, strict_year
 from blotter.functions.parsing import DATE_PATTERN, DATE_SHAPE
 from blotter.operators.aggregates import percentage
 from blotter.operators.rows import drop_missing
@@ -140,3 +140,19 @@ def closure_rate_change_by_area(incidents: DataFrame, open_statuses: Sequence[st
 
 def closure_rate_change_by_area_job(spark: SparkSession, root: str) -> DataFrame:
     return closure_rate_change_by_area(Tables(spark, root).incidents)
+
+
+def monthly_closure_rate(incidents: DataFrame, open_statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Closed-case percentage per calendar month of the report date, over all areas.
+
+    Same usable rows as the yearly rates (report date, area and status present,
+    strict date); ``month`` is the first day of the month.
+    """
+    df = drop_missing(incidents.select("date_rptd", "area_name", "status_desc"), ["date_rptd", "area_name", "status_desc"])
+    df = df.select(F.trunc(strict_date("date_rptd"), "month").alias("month"), is_closed("status_desc", open_statuses).alias("c"))
+    agg = df.filter(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("total"), F.sum("c").alias("closed"))
+    return agg.select("month", "total", percentage("closed", "total").alias("closed_case_rate")).orderBy("month")
+
+
+def monthly_closure_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_closure_rate(Tables(spark, root).incidents)
