@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import OPEN_STATUSES, is_closed, strict_date, strict_year
-from blotter.functions.parsing import DATE_PATTERN, DATE_SHAPE
+from blotter.functions.parsing import DATE_SHAPE
 from blotter.operators.aggregates import percentage
 from blotter.operators.rows import drop_missing
 from blotter.operators.windows import top_k_per_group
 from blotter.sources import Tables
 
 # The leaders job as one SQL statement over a named view; {view} is filled in
-# with a validated identifier, the open statuses and k are bound as parameters.
+# with a validated identifier, the date shape, open statuses and k are bound as
+# parameters. A report date counts when it has the strict shape and names a real
+# day (rebuilt as yyyy-MM-dd and cast).
 CLOSURE_RATE_LEADERS_SQL = """
 WITH usable AS (
   SELECT year(CASE WHEN date_rptd RLIKE :date_shape
-                   THEN try_to_date(date_rptd, :date_pattern) END) AS year,
+                   THEN try_cast(concat(substring(date_rptd, 7, 4), '-', substring(date_rptd, 1, 2), '-',
+                                        substring(date_rptd, 4, 2)) AS DATE) END) AS year,
          area_name,
          CASE WHEN array_contains(:open_statuses, status_desc) THEN 0 ELSE 1 END AS is_closed
   FROM {view}
@@ -99,7 +102,6 @@ def closure_rate_leaders_sql(
     sql = CLOSURE_RATE_LEADERS_SQL.format(view=f"`{view}`")
     args = {
         "date_shape": DATE_SHAPE,
-        "date_pattern": DATE_PATTERN,
         "open_statuses": F.array(*[F.lit(s) for s in open_statuses]),
         "k": k,
     }
