@@ -26,6 +26,17 @@ _DOUBLE_CHARS = "0123456789.+-eE" + _SPACE
 _INT_CHARS = "0123456789-" + _SPACE
 
 
+def _sql_chars(chars: str) -> str:
+    """A Spark SQL string literal holding ``chars`` (control characters as unicode escapes)."""
+    return "'" + "".join(ch if ch.isalnum() or ch in ".+- $," else f"\\u{ord(ch):04x}" for ch in chars) + "'"
+
+
+def _name(c) -> str | None:
+    """Backquoted column name when ``c`` is a plain name; expressions built from text then
+    cost one call into the JVM instead of one per operator."""
+    return f"`{c}`" if isinstance(c, str) and c.isidentifier() else None
+
+
 def _only(c: Column, allowed: str) -> Column:
     """True when ``c`` has no character outside ``allowed`` (a native per-character map, no regex)."""
     return F.translate(c, allowed, "") == ""
@@ -47,6 +58,10 @@ def strict_date(c, shape: str = DATE_SHAPE) -> Column:
     which rejects impossible days such as 02/30. Equivalent to parsing with
     :data:`DATE_PATTERN`, without a formatter call per row.
     """
+    name = _name(c)
+    if name:
+        iso = f"concat(substring({name}, 7, 4), '-', substring({name}, 1, 2), '-', substring({name}, 4, 2))"
+        return F.expr(f"CASE WHEN {name} RLIKE '{shape}' THEN try_cast({iso} AS DATE) END")
     c = as_col(c)
     iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
     return F.when(c.rlike(shape), iso.try_cast("date"))
@@ -63,6 +78,9 @@ def parse_int(c) -> Column:
     A character check, then a cast (which trims white space itself and rejects
     signs in the wrong place), so no regex runs and no trimmed copy is built.
     """
+    name = _name(c)
+    if name:
+        return F.expr(f"CASE WHEN translate({name}, {_sql_chars(_INT_CHARS)}, '') = '' THEN try_cast({name} AS INT) END")
     c = as_col(c)
     return F.when(_only(c, _INT_CHARS), c.try_cast("int"))
 
@@ -74,6 +92,9 @@ def parse_double(c) -> Column:
     check rejects what the cast would also accept but is not a plain number:
     'NaN', 'Infinity', type suffixes such as '1.5d' and hexadecimal forms.
     """
+    name = _name(c)
+    if name:
+        return F.expr(f"CASE WHEN translate({name}, {_sql_chars(_DOUBLE_CHARS)}, '') = '' THEN try_cast({name} AS DOUBLE) END")
     c = as_col(c)
     return F.when(_only(c, _DOUBLE_CHARS), c.try_cast("double"))
 
