@@ -93,3 +93,17 @@ def test_command_line_streams_once(spark, odd_root, scratch):
 
     t = Tables(spark, odd_root)
     assert spark.read.parquet(f"{scratch}/w/sink").count() == mo_codes.weapon_incidents(t.incidents, t.code_lines).count()
+
+
+def test_typed_table_write_replaces_earlier_output(spark, odd_root, scratch):
+    from blotter.plans import incidents as incident_plans
+
+    inc = Tables(spark, odd_root).incidents
+    incident_plans.write_typed_incidents(inc, f"{scratch}/typed")
+    incident_plans.write_typed_incidents(inc, f"{scratch}/typed")
+    typed = spark.read.parquet(f"{scratch}/typed")
+    assert typed.count() == inc.count()
+    assert dict(typed.dtypes) == {
+        "dr_no": "string", "reported_date": "date", "occurred_date": "date", "area_name": "string", "offense_desc": "string",
+        "victim_age": "int", "status_desc": "string", "mo_codes": "array<string>", "lat": "double", "lon": "double",
+    }
