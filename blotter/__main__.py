@@ -2,6 +2,7 @@
 
     python -m blotter run NAME --root DATA_ROOT --out PATH [--format parquet|csv|text]
     python -m blotter list
+    python -m blotter explain NAME --root DATA_ROOT [--mode formatted|simple|extended|cost]
     python -m blotter stream NAME --source ARRIVING --work WORK [--root DATA_ROOT] [--interval "1 minute"]
 
 Parquet and CSV output replace earlier output at PATH; text output (for the
@@ -52,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--out", required=True, help="output path")
     run.add_argument("--format", choices=("parquet", "csv", "text"), default="parquet")
+    explain = sub.add_parser("explain", help="print an analysis's physical plan without running it")
+    explain.add_argument("name")
+    explain.add_argument("--root", required=True, help="folder holding <table>.parquet datasets")
+    explain.add_argument("--mode", choices=("formatted", "simple", "extended", "cost"), default="formatted")
     stream = sub.add_parser("stream", help="run a streaming job")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True, help="folder or glob where incident Parquet files arrive")
@@ -71,6 +76,9 @@ def main(argv: list[str] | None = None) -> int:
             job.run_available()
         return 0
     result = find_job(args.name)(spark, args.root)
+    if args.command == "explain":
+        result.explain(args.mode)
+        return 0
     if args.format == "parquet":
         write_parquet(result, args.out)
     elif args.format == "csv":

@@ -107,3 +107,9 @@ def test_typed_table_write_replaces_earlier_output(spark, odd_root, scratch):
         "dr_no": "string", "reported_date": "date", "occurred_date": "date", "area_name": "string", "offense_desc": "string",
         "victim_age": "int", "status_desc": "string", "mo_codes": "array<string>", "lat": "double", "lon": "double",
     }
+
+
+def test_command_line_explains_without_running(sample_root, capsys):
+    from blotter.__main__ import main
+
+    assert main(["explain", "closure_rate_leaders", "--root", sample_root, "--mode", "simple"]) == 0
