@@ -109,7 +109,7 @@ def test_typed_table_write_replaces_earlier_output(spark, odd_root, scratch):
     }
 
 
-def test_command_line_explains_without_running(sample_root, capsys):
+def test_command_line_explains_without_running(sample_root):
     from blotter.__main__ import main
 
     assert main(["explain", "closure_rate_leaders", "--root", sample_root, "--mode", "simple"]) == 0
