@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.lineage import materialize
+from blotter.operators.lineage import materialize, materialize_with
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,10 +51,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = materialize(e)
     signature = None
     for step in range(1, max_rounds + 1):
-        previous = e
-        e = materialize(_small_star(_large_star(e)))
-        sig = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        previous.unpersist()
+        e, sig = materialize_with(
+            _small_star(_large_star(e)), F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        )
         if sig == signature:
             break
         signature = sig
@@ -103,9 +102,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         new = rank.join(contrib, rank["id"] == contrib["dst"], "left").repartition(_parts(n), "id").select(
             "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r_new"), F.col("r").alias("r_old")
         )
-        new = materialize(new)
-        stats = new.agg(F.sum(F.abs(F.col("r_new") - F.col("r_old"))), F.sum(F.when(F.col("dangling"), F.col("r_new")))).first()
-        rank.unpersist()
+        new, stats = materialize_with(
+            new, F.sum(F.abs(F.col("r_new") - F.col("r_old"))), F.sum(F.when(F.col("dangling"), F.col("r_new")))
+        )
         rank = new.select("id", "dangling", F.col("r_new").alias("r"))
         dangling_mass = stats[1] or 0.0
         if stats[0] < tol:

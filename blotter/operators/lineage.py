@@ -37,6 +37,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/blotter-{label}-{uuid.uuid4().hex}"
 
 
+def materialize_with(df: DataFrame, *stats) -> tuple[DataFrame, object]:
+    """:func:`materialize`, also returning one row of aggregate ``stats`` over the rows.
+
+    The statistics are computed from the cached rows before the checkpoint is
+    written, so an iterative job gets its convergence check without reading
+    the checkpoint back.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = cached.agg(*stats).first()
+        return cached.checkpoint(eager=True), row
+    finally:
+        cached.unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint: cuts the lineage and pins the rows so that reused
     or re-executed branches see exactly the same data, even after executor loss.
