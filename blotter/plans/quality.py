@@ -65,18 +65,24 @@ def write_quarantine(incidents: DataFrame, valid_path: str, quarantine_path: str
 def incident_quality_report(incidents_with_source: DataFrame, stations: DataFrame, code_lines: DataFrame) -> DataFrame:
     """Rows failing each check per source file, with the file's row count.
 
-    Three aggregations, each reduced to one row per source before combining:
-    row checks (plus the station lookup, a small broadcast side), rows holding
-    an unknown code token, and repeated rows (rows minus distinct rows).
+    Two aggregations, each reduced to one row per source before combining:
+    identical rows grouped with their counts (giving repeated rows, and the row
+    checks and station lookup evaluated once per distinct row), and rows holding
+    an unknown code token (a light scan of the code column).
     """
+    # Row checks and repeated rows from one aggregation: group identical rows
+    # (partial aggregation combines copies before the shuffle), then judge each
+    # distinct row once and weight it by its count.
+    groups = incidents_with_source.groupBy(*incidents_with_source.columns).agg(F.count(F.lit(1)).alias("_c"))
+    flags = row_check_flags(groups)
     keys = stations.select(F.upper("division").alias("_key")).distinct()
-    flags = row_check_flags(incidents_with_source)
-    base = incidents_with_source.select("source", "area_name", *[flags[n].alias(n) for n in ROW_CHECKS])
+    base = groups.select("source", "area_name", "_c", *[flags[n].alias(n) for n in ROW_CHECKS])
     base = base.join(keys, F.upper(base["area_name"]) == keys["_key"], "left")
     base = base.withColumn("unknown_area", F.col("area_name").isNotNull() & F.col("_key").isNull())
     row_counts = base.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(n)).cast("bigint").alias(n) for n in ROW_CHECKS + ("unknown_area",)],
+        F.sum("_c").cast("bigint").alias("n_rows"),
+        F.sum(F.col("_c") - 1).cast("bigint").alias("repeated_row"),
+        *[F.sum(F.when(F.col(n), F.col("_c")).otherwise(0)).cast("bigint").alias(n) for n in ROW_CHECKS + ("unknown_area",)],
     )
 
     known = parse_code_lines(code_lines).select(F.col("code").alias("_tok")).distinct()
@@ -90,10 +96,7 @@ def incident_quality_report(incidents_with_source: DataFrame, stations: DataFram
         .agg(F.count(F.lit(1)).alias("unknown_code"))
     )
 
-    groups = incidents_with_source.groupBy(*incidents_with_source.columns).agg(F.count(F.lit(1)).alias("_c"))
-    repeated = groups.groupBy("source").agg(F.sum(F.col("_c") - 1).cast("bigint").alias("repeated_row"))
-
-    combined = row_counts.join(unknown_rows, "source", "left").join(repeated, "source", "left")
+    combined = row_counts.join(unknown_rows, "source", "left")
     stacked = F.explode(
         F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("n_bad")) for n in REPORT_CHECKS])
     )
