@@ -37,6 +37,11 @@ def proximity_edges(points: DataFrame, radius_km: float, max_abs_lat: float) ->
     every pair within the radius lies in the same or adjacent cells; each point
     is joined only with the points of its 3×3 neighbourhood and the exact
     distance is checked. ``points`` must hold one row per distinct location.
+
+    The work per location grows with the number of distinct locations in its
+    neighbourhood (about 150 m across for a 50 m radius). Coordinates recorded
+    to four decimals (about 11 m by 9 m here) bound that to a few hundred
+    however many incidents share them.
     """
     deg_km = EARTH_RADIUS_KM * math.pi / 180.0
     cell_lat = radius_km / deg_km * 1.01
