@@ -77,3 +77,25 @@ class Forest:
         if (theirs != self.roots[x]).any():
             merged = np.append(theirs, self.roots[x])
             self.roots[np.isin(self.roots, merged)] = merged.min()
+
+
+FILTER_BITS = 1 << 24
+
+
+def slot_filter(df: DataFrame, slot: str) -> np.ndarray:
+    """A bitmap of the values of ``slot``, integers from 0 to ``FILTER_BITS - 1``, as a boolean array.
+
+    Its size is fixed (2 MB on the way to the driver). Scans use it to skip most rows that
+    a following join would drop; passing rows that the join drops later is harmless.
+    """
+    width = 1 << 15
+    parts = df.select((F.col(slot) / width).cast("long").alias("part"), (F.col(slot) % width).alias("bit"))
+    taken = np.zeros(FILTER_BITS, bool)
+    for part, bitmap in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        taken[part * width : (part + 1) * width] = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+    return taken
+
+
+def id_slot(column: str):
+    """The filter slot of an id column."""
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))

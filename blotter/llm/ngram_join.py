@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.groups import Forest, in_block_pairs, map_groups
+from blotter.llm.groups import Forest, id_slot, in_block_pairs, map_groups, slot_filter
 from blotter.llm.tables import read_table
 from blotter.llm.textbytes import shingles, utf8_slices, word_hashes
 from blotter.operators.graph import connected_components
@@ -50,10 +50,13 @@ def _text_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]
             yield a + i, np.unique(grams[bounds[i] : bounds[i + 1]])
 
 
-def signatures(documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = 28, rows: int = ROWS_PER_BAND, seed: int = 5) -> DataFrame:
-    """``doc_id, digest, bands`` per document: a digest of its shingle set and one hash per band.
+def _digest(found: np.ndarray) -> bytes:
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+
 
-    Documents without any word have a NULL digest and no bands.
+def signatures(documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = 28, rows: int = ROWS_PER_BAND, seed: int = 5) -> DataFrame:
+    """``doc_id, digest, node, bands`` per document: a digest of its shingle set, the digest's
+    first half as a number, and one hash per band. All but ``doc_id`` are NULL for documents without words.
     """
     rng = np.random.default_rng(seed)
     factor = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32) | np.uint32(1)
@@ -76,13 +79,15 @@ def signatures(documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = 28
                     np.minimum(low, (short[k : k + 512, None] * factor + shift).min(0), out=low)
                 band = (low.reshape(bands, rows).astype(np.uint64) * blend).sum(1, dtype=np.uint64)
                 band = (band ^ (band >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + salt
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+                digests.append(_digest(found))
                 keys.append(band.view(np.int64))
+            nodes = [None if d is None else int.from_bytes(d[:8], "little", signed=True) for d in digests]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "digest", "bands"]
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "node", "bands"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, digest binary, bands array<long>")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, digest binary, node long, bands array<long>")
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -129,11 +134,11 @@ def _verify(threshold: float):
 
     def run(group: pa.Table) -> Iterator[pa.RecordBatch]:
         group = group.combine_chunks()
-        ids = group.column("rep").to_numpy()
+        ids = group.column("node").to_numpy()
         copies = group.column("copies").to_numpy()
         side = group.column("side").to_numpy()
         same_block = group.column("lo")[0].as_py() == group.column("hi")[0].as_py()
-        order = np.lexsort((ids, side))
+        order = np.unique(np.stack([side.astype(np.int64), ids]), axis=1, return_index=True)[1]  # repeated rows count once
         ids, copies, side = ids[order], copies[order], side[order]
         blobs = group.column("grams").combine_chunks()
         sets = [np.frombuffer(blobs[int(i)].as_buffer(), np.uint64) for i in order]
@@ -158,7 +163,7 @@ def _verify(threshold: float):
         smallest = np.full(n, np.iinfo(np.int64).max)
         np.minimum.at(smallest, roots, ids)
         keep = links > 0
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (ids, links, smallest[roots])], names=["rep", "links", "root"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (ids, links, smallest[roots])], names=["node", "links", "root"])
 
     return run
 
@@ -166,49 +171,55 @@ def _verify(threshold: float):
 def ngram_jaccard_join(documents: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, recall: float = RECALL) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
-    ``documents`` has unique non-null ``doc_id`` (an integer) and ``text``; other
-    columns are ignored. Words are separated by white space, ASCII case folded; a text
-    shorter than ``width`` words is one shingle. Returns per document ``doc_id``,
+    ``documents`` has ``doc_id`` (an integer) and ``text``; other columns are ignored.
+    Words are separated by white space, ASCII case folded; a text shorter than
+    ``width`` words is one shingle. Returns one row per input row: ``doc_id``,
     ``class_id`` (smallest id reachable by links, itself included), ``n_links``
-    (documents linked directly, exact copies included) and ``kept`` (whether it
-    is the first of its class). NULL, empty and blank texts link with nothing.
+    (rows linked directly, exact copies included) and ``kept`` (whether the row
+    has the class's id). NULL, empty and blank texts link with nothing. Rows
+    without an id link with their exact copies only.
     """
     signed = materialize(signatures(documents, width, bands_for(threshold, recall, ROWS_PER_BAND)))
-    classes = signed.filter("digest is not null").groupBy("digest").agg(
+    classes = signed.filter("digest is not null").groupBy("digest", "node").agg(
         F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
     )
-    banded = classes.select("rep", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("rep").alias("a"), F.max("rep").alias("z")).filter("a < z")
-    candidates = banded.join(shared.select("band", "a"), "band").filter("rep != a").select("a", F.col("rep").alias("b")).distinct()
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).filter("a < z")
+    candidates = banded.join(shared.select("band", "a"), "band").filter("node != a").select("a", F.col("node").alias("b")).distinct()
     candidates = materialize(candidates)
     nodes = candidates.select(F.col("a").alias("id")).union(candidates.select(F.col("b").alias("id"))).distinct()
-    cluster = materialize(connected_components(nodes, candidates).select(F.col("id").alias("rep"), F.col("component").alias("cluster")))
+    cluster = materialize(connected_components(nodes, candidates).select(F.col("id").alias("node"), F.col("component").alias("cluster")))
 
-    members = classes.select("rep", "copies").join(cluster, "rep")
-    texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members, "rep")
+    members = materialize(classes.select("digest", "node", "rep", "copies").join(cluster, "node").filter("rep is not null"))
+    wanted = slot_filter(members.select(id_slot("rep").alias("slot")), "slot")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = pa.array([found.tobytes() for _, found in _text_sets(batch.column(1), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), grams, batch.column(2), batch.column(3)], names=["rep", "grams", "copies", "cluster"])
-
-    with_sets = texts.select("rep", "text", "copies", "cluster").mapInArrow(sets, "rep long, grams binary, copies long, cluster long")
-    blocks = in_block_pairs(with_sets, "cluster", "rep", BLOCK_ROWS, sizes_from=cluster)
-    found = materialize(map_groups(blocks, ["cluster", "lo", "hi"], _verify(threshold), "rep long, links long, root long"))
-
-    edges = found.filter("rep != root").select(F.col("root").alias("a"), F.col("rep").alias("b"))
-    linked = connected_components(found.select(F.col("rep").alias("id")).distinct(), edges)
-    per_class = (
-        classes.select("digest", "rep", "copies")
-        .join(found.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left")
-        .join(linked.withColumnRenamed("id", "rep"), "rep", "left")
-        .select("digest", F.coalesce("component", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+            batch = batch.filter(pa.array(wanted[batch.column("slot").to_numpy()]))
+            found = [x for _, x in _text_sets(batch.column("text"), width)]
+            digests, grams = pa.array(map(_digest, found), pa.binary()), pa.array((x.tobytes() for x in found), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("rep"), digests, grams], names=["rep", "digest", "grams"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("rep"), "text").filter("rep is not null").withColumn("slot", id_slot("rep"))
+    with_sets = texts.mapInArrow(sets, "rep long, digest binary, grams binary").join(members, ["rep", "digest"]).select("node", "copies", "cluster", "grams")
+    blocks = in_block_pairs(with_sets, "cluster", "node", BLOCK_ROWS, sizes_from=cluster)
+    found = materialize(map_groups(blocks, ["cluster", "lo", "hi"], _verify(threshold), "node long, links long, root long"))
+
+    edges = found.filter("node != root").select(F.col("root").alias("a"), F.col("node").alias("b"))
+    linked = connected_components(found.select(F.col("node").alias("id")).distinct(), edges).withColumnRenamed("id", "node")
+    counted = (
+        classes.select("digest", "node", "rep", "copies")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(linked, "node", "left")
+        .select("digest", "rep", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+    first = counted.groupBy("component").agg(F.min("rep").alias("class_id"))
+    per_class = counted.join(first, "component").select("digest", "class_id", "n_links")
     return signed.select("doc_id", "digest").join(per_class, "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        (F.coalesce("class_id", "doc_id") == F.col("doc_id")).alias("kept"),
+        F.coalesce(F.coalesce("class_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
 
 
