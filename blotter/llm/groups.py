@@ -40,7 +40,9 @@ def map_groups(df: DataFrame, keys: list[str], fn: Callable[[pa.Table], Iterator
         if open_parts:
             yield from fn(pa.Table.from_batches(open_parts))
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    # A fixed number of partitions: adaptive execution would merge them by bytes, but their work depends on the rows.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def in_block_pairs(df: DataFrame, key: str, member: str, block_rows: int, sizes_from: DataFrame | None = None) -> DataFrame:
