@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
             F.sum(F.when(F.col("capped"), max_repeats * F.col("source_size"))).alias("fixed"),
             F.sum(F.when(~F.col("capped"), F.col("weight"))).alias("weights"),
         ).first()
-        level = (float(free.total) - float(free.fixed or 0)) / float(free.weights) if free.weights else 0.0
+        level = (float(free.total or 0) - float(free.fixed or 0)) / float(free.weights) if free.weights else 0.0
         share = F.when(F.col("capped"), (max_repeats * F.col("source_size")).cast("double")).otherwise(F.col("weight") * F.lit(level))
         over = ~F.col("capped") & (share > max_repeats * F.col("source_size"))
         if shared.filter(over).isEmpty():

@@ -142,7 +142,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of class 1, to every row. NULL and empty texts are scored as empty."""
+    """Add ``score``, the probability of class 1, to every row, in place of a column of that name.
+
+    NULL and empty texts are scored as empty.
+    """
+    documents = documents.drop("score")
     names = documents.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", score double"
 

@@ -269,10 +269,12 @@ def remove_repeats(documents: DataFrame, length: int = SPAN_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that occurs more than once.
 
     Texts are compared as UTF-8 and strings never span two documents. Adds ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes joined.
+    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes joined;
+    they replace columns of these names.
     NULL counts as empty. Repeated rows are copies of one another and are removed
     whole, if they are long enough.
     """
+    documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept")
     names = documents.columns
     row = F.xxhash64("doc_id", "text")
     # Copies of a row find the same ranges under its number.

@@ -29,6 +29,8 @@ PATTERNS = {
 #: Characters from "+" to "z", which include all that tokens consist of.
 FIRST_CODE, CODES = 43, 80
 SMOOTHING = 0.5
+#: Weight of a class's overall character frequencies in the prediction of what follows a character.
+BACKOFF = 5.0
 #: A token is random if that is e^8 times as likely: about one ordinary token in 3000 would pass by chance.
 LEAST_RATIO = 8.0
 
@@ -64,20 +66,22 @@ def _code(token: Column, at: Column) -> Column:
 def fit_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of neighbouring characters, random against ordinary.
 
-    ``samples`` has ``token`` and ``is_random``. Counts are smoothed, so a class without
-    samples is uniform. At most 2 x 80 x 80 counts reach the driver.
+    ``samples`` has ``token`` and ``is_random``. After a character that a class has rarely
+    seen, the class's overall frequencies count; without samples it is uniform. At most
+    2 x 80 x 80 counts reach the driver.
     """
     known = samples.filter(F.col("token").rlike(r"^[+-z]{2,}$") & F.col("is_random").isNotNull())
     at = known.select("token", "is_random", F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("at"))
     counts = at.groupBy("is_random", _code(F.col("token"), F.col("at")).alias("a"), _code(F.col("token"), F.col("at") + 1).alias("b")).count()
-    table = {True: [[SMOOTHING] * CODES for _ in range(CODES)], False: [[SMOOTHING] * CODES for _ in range(CODES)]}
+    seen = {True: [[0] * CODES for _ in range(CODES)], False: [[0] * CODES for _ in range(CODES)]}
     for is_random, a, b, n in counts.collect():
-        table[is_random][a][b] += n
-    return [
-        math.log(table[True][a][b] / sum(table[True][a])) - math.log(table[False][a][b] / sum(table[False][a]))
-        for a in range(CODES)
-        for b in range(CODES)
-    ]
+        seen[is_random][a][b] = n
+    chance = {}
+    for is_random, table in seen.items():
+        overall = [SMOOTHING + sum(row[b] for row in table) for b in range(CODES)]
+        share = [x / sum(overall) for x in overall]
+        chance[is_random] = [(row[b] + BACKOFF * share[b]) / (sum(row) + BACKOFF) for row in table for b in range(CODES)]
+    return [math.log(r / o) for r, o in zip(chance[True], chance[False])]
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:

@@ -74,9 +74,10 @@ class ListIndex:
 
     def _calibrate(self, sample: np.ndarray, k: int) -> int:
         """Lists that must be scanned to find ``TARGET_RECALL`` of the true neighbours of 300 sample vectors."""
-        queries = sample[:300]
+        asked = np.random.default_rng(1).permutation(len(sample))[:300]
+        queries = sample[asked]
         near = squared_distances(queries, sample)
-        near[np.arange(len(queries)), np.arange(len(queries))] = np.inf
+        near[np.arange(len(queries)), asked] = np.inf
         true = np.argsort(near, axis=1)[:, : min(k, max(1, len(sample) - 1))]
         home = squared_distances(sample, self.centroids).argmin(1)
         rank = np.argsort(np.argsort(squared_distances(queries, self.centroids), axis=1), axis=1)
