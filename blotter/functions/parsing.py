@@ -18,7 +18,7 @@ from blotter.functions._util import as_col
 # Report and occurrence dates: two-digit month, day and 12-hour clock, e.g. "01/07/2010 12:00:00 AM".
 DATE_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 # The same shape as a regex, with the clock checked too (hour 01-12, minutes and seconds 00-59).
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 # White space a number may carry around it; the casts below trim it themselves.
 _SPACE = " \t\n\r\f\u000b"
 # Characters a plain decimal or scientific number may contain.
@@ -61,7 +61,8 @@ def strict_date(c, shape: str = DATE_SHAPE) -> Column:
     name = _name(c)
     if name:
         iso = f"concat(substring({name}, 7, 4), '-', substring({name}, 1, 2), '-', substring({name}, 4, 2))"
-        return F.expr(f"CASE WHEN {name} RLIKE '{shape}' THEN try_cast({iso} AS DATE) END")
+        pattern = shape.replace("\\", "\\\\")  # SQL text reads a backslash as an escape
+        return F.expr(f"CASE WHEN {name} RLIKE '{pattern}' THEN try_cast({iso} AS DATE) END")
     c = as_col(c)
     iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
     return F.when(c.rlike(shape), iso.try_cast("date"))

@@ -31,8 +31,8 @@ def top_k_per_group(
 
 
 def min_row_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """The whole row with the smallest ordering value per key (first ``order_by`` wins)."""
-    ranked = number_rows(df, key, order_by, "_rn")
+    """The whole row with the smallest ordering value per key (first ``order_by`` wins); NULLs named as columns come last."""
+    ranked = number_rows(df, key, [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by], "_rn")
     return ranked.filter(F.col("_rn") == 1).drop("_rn")
 
 

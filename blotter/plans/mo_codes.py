@@ -38,7 +38,7 @@ def incident_mo_tokens(incidents: DataFrame) -> DataFrame:
 
 def weapon_incidents(incidents: DataFrame, code_lines: DataFrame, keywords: Iterable[str] = WEAPON_KEYWORDS) -> DataFrame:
     """Each report number with a weapon-code token on any of its rows, once."""
-    rows = match_any_code(incidents.select("dr_no", "mocodes"), weapon_code_list(code_lines, keywords))
+    rows = match_any_code(incidents.select("dr_no", "mocodes"), weapon_code_list(code_lines, keywords), once=False)
     return rows.select("dr_no").distinct()
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import parse_double, parse_int, strict_date, tokens
 from blotter.operators.codes import parse_code_lines
 from blotter.plans.incidents import typed_incidents
-from blotter.sources import Tables, write_parquet
+from blotter.sources import INCIDENT_FILES, Tables, write_parquet
 
 # Row checks in the order their names are reported.
 ROW_CHECKS = ("bad_date", "no_area", "no_status", "bad_age", "no_location")
@@ -62,9 +64,13 @@ def write_quarantine(incidents: DataFrame, valid_path: str, quarantine_path: str
     write_parquet(bad, quarantine_path)
 
 
-def incident_quality_report(incidents_with_source: DataFrame, stations: DataFrame, code_lines: DataFrame) -> DataFrame:
+def incident_quality_report(
+    incidents_with_source: DataFrame, stations: DataFrame, code_lines: DataFrame, sources: Sequence[str] = ()
+) -> DataFrame:
     """Rows failing each check per source file, with the file's row count.
 
+    ``sources`` names files that appear in the report even if they hold no rows.
+
     Two aggregations, each reduced to one row per source before combining:
     identical rows grouped with their counts (giving repeated rows, and the row
     checks and station lookup evaluated once per distinct row), and rows holding
@@ -96,6 +102,9 @@ def incident_quality_report(incidents_with_source: DataFrame, stations: DataFram
         .agg(F.count(F.lit(1)).alias("unknown_code"))
     )
 
+    if sources:
+        named = row_counts.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+        row_counts = named.join(row_counts, "source", "left").fillna(0, ["n_rows"])
     combined = row_counts.join(unknown_rows, "source", "left")
     stacked = F.explode(
         F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("n_bad")) for n in REPORT_CHECKS])
@@ -111,4 +120,4 @@ def quarantine_bad_incidents_job(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return incident_quality_report(t.incidents_with_source(), t.stations, t.code_lines)
+    return incident_quality_report(t.incidents_with_source(), t.stations, t.code_lines, INCIDENT_FILES)

@@ -79,7 +79,7 @@ def weapon_incident_distances(incidents: DataFrame, stations: DataFrame, code_li
     located = incidents.select("dr_no", "area_name", "lat", "lon", "mocodes")
     typed = located.select("dr_no", "area_name", parse_double("lat").alias("lat"), parse_double("lon").alias("lon"), "mocodes")
     typed = typed.filter((F.col("lat") != 0) & (F.col("lon") != 0))
-    weapon_rows = match_any_code(typed, weapon_code_list(code_lines, keywords))
+    weapon_rows = match_any_code(typed, weapon_code_list(code_lines, keywords), once=False)
     return nearest_station_by_incident(weapon_rows, stations)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 # Never present in text data: makes only unquoted empty fields read as NULL.
 NULL_SENTINEL = "\u0001"
-CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
+# Quoted fields may hold line breaks. Pass multiLine=False for files known to have none: Spark can then split them.
+CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
