@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 GROUP_PIECES = 20_000
 SEARCH_STEPS = 20_000
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
 #: How the tokenizer splits text before merging: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space followed by a space. In texts without it, no split crosses a space.
