@@ -12,7 +12,8 @@ The package is organised by layer:
   reads the standard tables below ``root``.
 * ``blotter.streaming`` - Structured Streaming versions of the incremental jobs.
 
-Every function is lazy: it returns a DataFrame and leaves the action to the caller.
+Most functions are lazy: they return a DataFrame and leave the action to the caller.
+Numbering, graph, model and streaming functions run jobs when called.
 """
 
 __version__ = "0.1.0"
