@@ -37,17 +37,19 @@ def nearest_within_key(
     site_lat: str = "lat",
     site_lon: str = "lon",
     site_id: str = "fid",
+    how: str = "inner",
 ) -> DataFrame:
     """Attach the nearest site among those sharing the record's key (ignoring case).
 
     Adds ``site_id`` (the nearest site's id, smallest id as text on equal
     distances) and ``distance_km``. Records without a located site of their own
-    key are dropped; sites of other keys are never considered. The distance to
+    key are dropped, or kept with NULLs if ``how`` is ``"left"``; sites of other keys
+    are never considered. The distance to
     every candidate is computed with array functions on the joined row, so the
     record side is never shuffled or ranked.
     """
     sets = station_sets(sites, site_key, site_lat, site_lon, site_id)
-    joined = points.join(sets, F.upper(F.col(point_key)) == F.col("_site_key"), "inner")
+    joined = points.join(sets, F.upper(F.col(point_key)) == F.col("_site_key"), how)
     distance = haversine_sql(f"`{point_lat}`", f"`{point_lon}`", "s.lat", "s.lon")
     best = F.expr(f"array_min(transform(_sites, s -> named_struct('d', {distance}, 'id', s.id)))")
     return joined.withColumn("_best", best).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import EARTH_RADIUS_KM, haversine_km, tokens
@@ -23,20 +23,16 @@ def mo_code_cooccurrence_rank(incidents: DataFrame, damping: float = 0.85, tol:
     return pagerank(nodes, edges, damping, tol).select(F.col("id").alias("code"), "score")
 
 
-def _grid(points: DataFrame, cell_lat: float, cell_lon: float) -> DataFrame:
-    return points.withColumns(
-        {"_cy": F.floor(F.col("lat") / cell_lat).cast("long"), "_cx": F.floor(F.col("lon") / cell_lon).cast("long")}
-    )
-
-
-def proximity_edges(points: DataFrame, radius_km: float, max_abs_lat: float) -> DataFrame:
+def proximity_edges(points: DataFrame, radius_km: float) -> DataFrame:
     """Pairs ``(a, b)`` of point ids within ``radius_km`` (haversine).
 
     Points are bucketed into grid cells at least ``radius_km`` wide in both
-    directions (longitude cells widened for the highest latitude present), so
-    every pair within the radius lies in the same or adjacent cells; each point
-    is joined only with the points of its 3×3 neighbourhood and the exact
-    distance is checked. ``points`` must hold one row per distinct location.
+    directions. Each row of cells has its own width in degrees of longitude, enough for
+    the highest latitude of the row and its neighbours, so a stray point near a pole
+    widens no other row. Every pair within the radius then lies in the same or
+    adjacent cells; each point is joined only with the points of its 3×3
+    neighbourhood and the exact distance is checked. ``points`` must hold one row
+    per distinct location.
 
     The work per location grows with the number of distinct locations in its
     neighbourhood (about 150 m across for a 50 m radius). Coordinates recorded
@@ -45,13 +41,20 @@ def proximity_edges(points: DataFrame, radius_km: float, max_abs_lat: float) ->
     """
     deg_km = EARTH_RADIUS_KM * math.pi / 180.0
     cell_lat = radius_km / deg_km * 1.01
-    cell_lon = cell_lat / max(math.cos(math.radians(min(max_abs_lat, 89.0))), 1e-6)
-    g = _grid(points, cell_lat, cell_lon)
-    shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    probe = g.select(
-        F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), "_cy", "_cx", F.explode(shifts).alias("s")
-    ).select("a", "lat_a", "lon_a", (F.col("_cy") + F.col("s.dy")).alias("_cy"), (F.col("_cx") + F.col("s.dx")).alias("_cx"))
-    build = g.select(F.col("id").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), "_cy", "_cx")
+
+
+    def column_of(lon: str) -> Column:
+        highest = (F.greatest(F.abs("_cy"), F.abs(F.col("_cy") + 1)) + 1) * cell_lat
+        width = cell_lat / F.greatest(F.cos(F.radians(F.least(highest, F.lit(90.0)))), F.lit(1e-6))
+        return F.floor(F.col(lon) / width).cast("long")
+
+    row = F.floor(F.col("lat") / cell_lat).cast("long")
+    build = points.select(F.col("id").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), row.alias("_cy"))
+    build = build.withColumn("_cx", column_of("lon_b"))
+    probe = points.select(
+        F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), F.explode(F.sequence(row - 1, row + 1)).alias("_cy")
+    )
+    probe = probe.withColumn("_cx", F.explode(F.sequence(column_of("lon_a") - 1, column_of("lon_a") + 1)))
     pairs = probe.join(build, ["_cy", "_cx"]).filter(F.col("a") < F.col("b"))
     return pairs.filter(haversine_km("lat_a", "lon_a", "lat_b", "lon_b") <= radius_km).select("a", "b")
 
@@ -70,10 +73,7 @@ def incident_proximity_clusters(incidents: DataFrame, radius_km: float = 0.05) -
     survivors = dedupe_by_key(located, ["dr_no"], ["area_name", "lat", "lon"]).select("dr_no", "lat", "lon")
     survivors = materialize(survivors)
     nodes = materialize(survivors.groupBy("lat", "lon").agg(F.min("dr_no").alias("id")).select("id", "lat", "lon"))
-    bounds = nodes.agg(F.max(F.abs("lat"))).first()[0]
-    if bounds is None:
-        return survivors.select("dr_no", F.col("dr_no").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size"))
-    edges = proximity_edges(nodes, radius_km, float(bounds))
+    edges = proximity_edges(nodes, radius_km)
     labels = connected_components(nodes, edges)
     located_nodes = nodes.join(labels, "id").select("lat", "lon", F.col("component").alias("cluster_id"))
     members = survivors.join(located_nodes, ["lat", "lon"]).select("dr_no", "cluster_id")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import haversine_km, parse_double
+from blotter.functions import haversine_km, parse_double, strict_year
 from blotter.operators.aggregates import dedupe_by_key
 from blotter.operators.codes import WEAPON_KEYWORDS, match_any_code
 from blotter.operators.joins import join_ignore_case, nearest_within_key, station_sets
@@ -93,6 +93,25 @@ def weapon_station_distance(incidents: DataFrame, stations: DataFrame, code_line
     return _per_division(weapon_incident_distances(incidents, stations, code_lines, keywords))
 
 
+def weapon_station_distance_by_year(incidents: DataFrame, stations: DataFrame, code_lines: DataFrame, keywords: Iterable[str] = WEAPON_KEYWORDS) -> DataFrame:
+    """Per report year and division: distinct weapon-coded incidents and their mean km to the division's nearest station.
+
+    An incident's place is the smallest (area, lat, lon) of its rows, NULLs first, and its year the
+    earliest one; both come from one aggregation, which combines repeated rows before the shuffle.
+    """
+    located = incidents.select(
+        "dr_no", "area_name", parse_double("lat").alias("lat"), parse_double("lon").alias("lon"), strict_year("date_rptd").alias("year"), "mocodes"
+    ).filter((F.col("lat") != 0) & (F.col("lon") != 0))
+    weapon_rows = match_any_code(located, weapon_code_list(code_lines, keywords), once=False)
+    places = weapon_rows.groupBy("dr_no").agg(F.min(F.struct("area_name", "lat", "lon")).alias("place"), F.min("year").alias("year"))
+    dated = places.filter("year is not null").select("year", "place.*")
+    nearest = nearest_within_key(dated, clean_stations(stations))
+    agg = nearest.groupBy("year", F.upper("area_name").alias("division")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("distance_km").alias("average_distance_km")
+    )
+    return agg.orderBy("year", F.col("n").desc(), "division")
+
+
 def station_distance_all_incidents(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per division: distinct located incidents of any kind and their mean km to the nearest station."""
     return _per_division(nearest_station_by_incident(geocoded_incidents(incidents), stations))
@@ -142,6 +161,11 @@ def weapon_station_distance_job(spark: SparkSession, root: str) -> DataFrame:
     return weapon_station_distance(t.incidents, t.stations, t.code_lines)
 
 
+def weapon_station_distance_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return weapon_station_distance_by_year(t.incidents, t.stations, t.code_lines)
+
+
 def station_distance_all_incidents_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return station_distance_all_incidents(t.incidents, t.stations)
