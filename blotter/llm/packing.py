@@ -11,10 +11,12 @@ and most groups end there, since it already meets the lower bound.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +49,18 @@ class TokenBytes(dict):
     def __init__(self, tokenizer: str, ranks: bytes):
         super().__init__()
         import tiktoken
-        from tokenizers import Tokenizer
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.plain = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        self.full = Tokenizer.from_str(tokenizer)
-        self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
+        self.tokenizer = tokenizer
+        self.special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+
+    @cached_property
+    def full(self):
+        """The whole tokenizer, which few texts need; it takes more memory than the ranks."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer)
 
     def __missing__(self, chunk: str) -> bytes:
         ids = np.array(self.plain(" " + chunk), "<u4").tobytes()
