@@ -65,16 +65,22 @@ def sampled_age_band_estimate(
     phrase: str = ASSAULT_PHRASE,
     edges: Sequence[int] = AGE_BAND_EDGES,
     labels: Sequence[str] = AGE_BAND_LABELS,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Estimate the assault age-band counts from a Bernoulli sample of incident rows.
 
-    Each row enters the sample independently with probability ``fraction``
-    (Spark's per-partition sampler, reproducible for a seed over the same
-    input layout); the sampled count is scaled by ``1 / fraction``.
+    Each row enters the sample independently with probability ``fraction``; the
+    sampled count is scaled by ``1 / fraction``. With a column ``row_key`` that differs
+    between rows, a seed always gives the same sample; without one, Spark's sampler
+    repeats a sample only while the input is split into the same partitions.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = incidents.select("crm_cd_desc", "vict_age").sample(withReplacement=False, fraction=fraction, seed=seed)
+    if row_key is None:
+        sample = incidents.select("crm_cd_desc", "vict_age").sample(withReplacement=False, fraction=fraction, seed=seed)
+    else:
+        draw = F.pmod(F.xxhash64(row_key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+        sample = incidents.filter(draw < fraction)
     counts = assault_age_bands(sample, phrase, edges, labels)
     return counts.select("age_group", (F.col("n") / F.lit(fraction)).alias("estimated_n"))
 
@@ -92,4 +98,4 @@ def closure_rate_by_age_band_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_age_band_estimate_job(spark: SparkSession, root: str) -> DataFrame:
-    return sampled_age_band_estimate(Tables(spark, root).incidents)
+    return sampled_age_band_estimate(Tables(spark, root).incidents_with_row_key(), row_key="row_key")

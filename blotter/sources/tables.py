@@ -128,6 +128,11 @@ class Tables:
         parts = [self.declared(n).withColumn(source_col, F.lit(n)) for n in INCIDENT_FILES]
         return reduce(DataFrame.unionByName, parts)
 
+    def incidents_with_row_key(self, key_col: str = "row_key") -> DataFrame:
+        """Both period files with a number per row that follows from its file and place in it, however the files are split."""
+        key = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias(key_col)
+        return reduce(DataFrame.unionByName, [self.declared(n).select("*", key) for n in INCIDENT_FILES])
+
     @property
     def stations(self) -> DataFrame:
         return self.declared(STATIONS)

@@ -1,9 +1,10 @@
-"""Hand-worked results: upserts over compacted tables, first-seen numbers, yearly distances, grid joins."""
+"""Hand-worked results: upserts over compacted tables, first-seen numbers, yearly distances, samples, grid joins."""
 
 import glob
 import os
 
-from blotter.plans import history, network, stations
+from blotter.plans import age_bands, history, network, stations
+from blotter.sources import Tables
 from blotter.streaming import jobs
 from tests import rows
 
@@ -68,6 +69,22 @@ def test_distance_by_year_takes_the_earliest_year_and_the_smallest_place(spark):
     assert [tuple(r) for r in found.collect()] == [(2020, "NORTH", 2, 0.0), (2022, "NORTH", 1, 0.0)]
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, odd_root):
+    def sample():
+        keyed = Tables(spark, odd_root).incidents_with_row_key()
+        found = age_bands.sampled_age_band_estimate(keyed, fraction=0.3, phrase="", row_key="row_key")
+        return keyed.rdd.getNumPartitions(), sorted(tuple(r) for r in found.collect())
+
+    whole = sample()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = sample()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert split[0] > whole[0] and whole[1] and split[1] == whole[1]
+
+
 def test_near_points_link_at_every_latitude(spark):
     # Pairs about 40 m apart along a parallel, and one point 100 m away from the first pair.
     points = [("a", 0.0, 10.0), ("b", 0.0, 10.00036), ("c", 60.0, 10.0), ("d", 60.0, 10.00072), ("e", -88.0, 10.0), ("f", -88.0, 10.0103), ("g", 0.0, 10.00126)]
