@@ -5,7 +5,8 @@ source. The whole part is taken as is. The fractional parts are rounded in
 pairs: two documents exchange mass, in words, until one of them is integral, and
 the other goes on. The expected number of copies of each document is kept, and
 so is the source's total. Documents are rounded in bounded groups, and what each
-group leaves over is combined in a reduction tree.
+group leaves over is combined in a reduction tree. One document per source can
+stay fractional to the end; others of the source then make up for rounding it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.groups import map_groups
@@ -82,24 +83,14 @@ def pivotal_round(part: np.ndarray, size: np.ndarray, rng: np.random.Generator)
     return np.array(part), open_at
 
 
-def _round_groups(seed: int, last: bool):
+def _round_groups(seed: int):
     def run(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        """One node of the reduction tree.
-
-        At the root, the words of the last fraction go to other documents that fit into
-        them, largest first: a very long document would miss the target by too much.
-        """
+        """One node of the reduction tree."""
         ids, size, part = (group.column(c).to_numpy() for c in ("row", "size", "part"))
         source, node = group.column("source_no")[0].as_py(), group.column("node")[0].as_py()
         order = np.lexsort((ids, -size))
         rng = np.random.default_rng([seed, source, node, len(ids)])
         part, left = pivotal_round(part[order], size[order], rng)
-        if last and left >= 0:
-            rest, part[left], left = part[left] * size[order[left]], 0.0, -1
-            for i in np.flatnonzero(part == 0):
-                if size[order[i]] <= rest:
-                    part[i] = 1.0
-                    rest -= size[order[i]]
         settled = np.ones(len(ids), bool)
         settled[left if left >= 0 else slice(0, 0)] = False
         columns = [group.column("source_no"), group.column("node"), pa.array(ids[order]), pa.array(size[order]), pa.array(part), pa.array(settled)]
@@ -108,6 +99,50 @@ def _round_groups(seed: int, last: bool):
     return run
 
 
+def fill(words: float, size: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, float]:
+    """How many of the ``n`` documents of each size fit into ``words``, largest first, and the words left over."""
+    taken = np.zeros(len(size), np.int64)
+    for i in np.argsort(-size):
+        taken[i] = min(n[i], int((words + 1e-6) // size[i]))
+        words -= taken[i] * size[i]
+    return taken, abs(words)
+
+
+def _round_last(group: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Round the last fractional document of a source, and say how many others of each size change to make up for it.
+
+    Either it is left out and others come in, or it is taken and others go: whichever
+    ends nearer to the target. Its own row has ``n`` = 0.
+    """
+    size, part, n = (group.column(c).to_numpy() for c in ("size", "part", "n"))
+    last = np.flatnonzero(n == 0)
+    if not len(last):
+        return
+    last = last[0]
+    out, taken = np.flatnonzero((n > 0) & (part < 0.5)), np.flatnonzero(part * (n > 0) > 0.5)
+    come, short = fill(part[last] * size[last], size[out], n[out])
+    go, over = fill((1 - part[last]) * size[last], size[taken], n[taken])
+    at, changed, up = (out, come, 0.0) if short <= over else (taken, go, 1.0)
+    at, changed = np.append(at[changed > 0], last), np.append(changed[changed > 0], 0)
+    rounded = np.append(part[at[:-1]], up)
+    yield pa.RecordBatch.from_arrays([group.column("source_no").take(pa.array(at)).combine_chunks(), pa.array(size[at]), pa.array(rounded), pa.array(changed)], names=["source_no", "size", "part", "changed"])
+
+
+def _make_up(rounded: DataFrame, last: DataFrame) -> DataFrame:
+    """Changes of ``extra`` copies that round the ``last`` document of each source: ``source_no, row, size, extra``."""
+    kind = ["source_no", "size", "part"]
+    counts = rounded.groupBy(kind).agg(F.count(F.lit(1)).alias("n")).unionByName(last.select(*kind, F.lit(0).cast("long").alias("n")))
+    changes = materialize(map_groups(counts, ["source_no"], _round_last, "source_no long, size double, part double, changed long"))
+    # Documents of one size are numbered node by node, so that no task has to sort all of them.
+    alike = rounded.join(changes.filter("changed > 0"), kind)
+    before = F.sum("n").over(Window.partitionBy(kind).orderBy("node")) - F.col("n")
+    nodes = alike.groupBy(*kind, "node").agg(F.count(F.lit(1)).alias("n")).select(*kind, "node", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy(*kind, "node").orderBy("row"))
+    others = alike.withColumn("place", place).join(nodes, [*kind, "node"]).filter(F.col("place") + F.col("before") <= F.col("changed"))
+    taken = last.drop("part").join(changes.filter("changed = 0 and part = 1"), ["source_no", "size"])
+    return others.select("source_no", "row", "size", (1 - 2 * F.col("part")).alias("extra")).unionByName(taken.select("source_no", "row", "size", F.lit(1.0).alias("extra")))
+
+
 def mix_sources(documents: DataFrame, size: Column, seed: int = 11, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Decide how many copies of each document a mix takes so that sources meet their target weights.
 
@@ -137,16 +172,17 @@ def mix_sources(documents: DataFrame, size: Column, seed: int = 11, max_repeats:
     width, settled = -(-most // GROUP_ROWS), []
     schema = "source_no long, node long, row long, size double, part double, settled boolean"
     while True:
-        done = materialize(map_groups(level, ["source_no", "node"], _round_groups(seed + len(settled), width <= 1), schema))
-        settled.append(done.filter("settled"))
+        done = materialize(map_groups(level, ["source_no", "node"], _round_groups(seed + len(settled)), schema))
+        settled.append(done.filter("settled").drop("settled"))
+        level = done.filter("not settled").drop("settled").withColumn("node", F.floor(F.col("node") / FAN_IN).cast("long"))
         if width <= 1:
             break
-        level = done.filter("not settled").drop("settled").withColumn("node", F.floor(F.col("node") / FAN_IN).cast("long"))
         width = -(-width // FAN_IN)
-    extra = settled[0]
+    rounded = settled[0]
     for more in settled[1:]:
-        extra = extra.unionByName(more)
-    extra = extra.filter("part > 0.5").select("source_no", "row", F.col("size").cast("long").alias("size"), F.lit(1).alias("extra"))
+        rounded = rounded.unionByName(more)
+    extra = rounded.filter("part > 0.5").select("source_no", "row", "size", F.col("part").alias("extra")).unionByName(_make_up(rounded, level))
+    extra = extra.withColumn("size", F.col("size").cast("long")).groupBy("source_no", "row", "size").agg(F.sum("extra").cast("int").alias("extra"))
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("long")
     return joined.join(extra, ["source_no", "row", "size"], "left").select(
         "doc_id", "source", "size", "source_size", "target", copies.alias("copies")

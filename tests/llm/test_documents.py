@@ -106,6 +106,19 @@ def test_mix_meets_targets(spark):
     assert got.sort_values("doc_id").copies.tolist() == again.sort_values("doc_id").copies.tolist()
 
 
+@pytest.mark.parametrize(("short", "words"), [(90, (2000, 770)), (90, (20_000, 300)), (2000, (6900, 20_000))])
+def test_mix_makes_up_for_one_very_long_document(spark, monkeypatch, short, words):
+    """With several levels of groups, whether the long document is better left out or taken."""
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 100)
+    monkeypatch.setattr(mixing, "FAN_IN", 2)
+    rows = [(i, 5, "a") for i in range(1000)] + [(1000, words[0], "a")] + [(2000 + i, 7, "b") for i in range(short)] + [(9000, words[1], "b")]
+    df = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    got = mixing.mix_sources(df, F.col("size")).toPandas()
+    assert len(got) == len(rows) and got.copies.between(0, 3).all()
+    for _, of_source in got.groupby("source"):
+        assert abs((of_source["size"] * of_source.copies).sum() - of_source.target.iloc[0]) <= 7
+
+
 def test_mix_caps_small_sources(spark):
     sizes = spark.createDataFrame([(0, 1000, 1), (1, 10, 2), (2, 0, 3)], "source_no long, source_size long, weight long")
     assert {r.source_no: r.target for r in mixing.source_targets(sizes).collect()} == {0: 980.0, 1: 30.0, 2: 0.0}
