@@ -76,6 +76,23 @@ def test_lines_are_kept_once(spark):
     assert [got[i].n_dropped for i in range(8)] == [0, 1, 1, 0, 0, 0, 0, 2]
 
 
+def test_near_equal_lines_of_all_lengths_are_found(spark):
+    """Short lines with a changed word, lines without spaces, and long lines with many small edits."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrst") for _ in range(n))
+    pairs = []
+    for _ in range(40):
+        words = [letters(7) for _ in range(7)]
+        pairs.append((" ".join(words), " ".join([*words[:3], letters(4) + words[3][4:], *words[4:]])))
+        solid = letters(60)
+        pairs.append((solid, solid[:30] + "XY" + solid[32:]))
+        long = [letters(6) for _ in range(50)]
+        pairs.append((" ".join(long), " ".join(w[:-1] + "z" if i % 4 == 0 else w for i, w in enumerate(long))))
+    got = fuzzy_lines.drop_repeated_lines(documents(spark, [x for pair in pairs for x in pair])).toPandas()
+    dropped = got.sort_values("doc_id").n_dropped.to_numpy().reshape(-1, 3, 2)
+    assert not dropped[:, :, 0].any() and (dropped[:, :, 1].mean(0) >= 0.95).all()
+
+
 def test_edit_distance():
     rng = random.Random(1)
     for _ in range(300):
