@@ -39,17 +39,19 @@ def adaptive_scan(query: np.ndarray, columns: list[np.ndarray], limit: float) ->
 
     ``columns`` holds the rotated vectors in blocks of columns. After ``d`` of ``D``
     dimensions a row goes if its distance so far, scaled by ``D / d``, exceeds the
-    limit by more than chance explains.
+    limit by more than chance and rounding explain.
     """
     dims = sum(c.shape[1] for c in columns)
     alive, partial, done = np.arange(len(columns[0])), np.zeros(len(columns[0])), 0
+    # Copies of the query differ from it in the last bits, since they were rotated in another product.
+    rounding = 1e-20 * float(query @ query)
     for block in columns:
         width = block.shape[1]
         part = block[alive] if len(alive) < len(block) else block
         partial = partial + ((part - query[done : done + width]) ** 2).sum(1)
         done += width
         bound = limit * done / dims * (1 + TEST_WIDTH / np.sqrt(done)) ** 2 if done < dims else limit * (1 + 1e-9)
-        keep = partial <= bound
+        keep = partial <= bound + rounding
         alive, partial = alive[keep], partial[keep]
     return alive
 

@@ -55,3 +55,13 @@ def test_few_and_no_vectors(spark, table):
     none = table.limit(0)
     assert vector_search.nearest_neighbours(none, F.lit(True), "vec_id", "embedding").count() == 0
     assert vector_copies.link_similar_vectors(none, "vec_id", "embedding").count() == 0
+
+
+def test_scan_keeps_copies_that_differ_by_rounding():
+    rng = np.random.default_rng(8)
+    rotation = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    query = rng.standard_normal(64) @ rotation
+    copies = np.tile(np.nextafter(query, np.inf), (30, 1))
+    rows = np.concatenate([copies, rng.standard_normal((30, 64))])
+    columns = [rows[:, d : d + vector_search.BLOCK_DIMS] for d in range(0, 64, vector_search.BLOCK_DIMS)]
+    assert vector_search.adaptive_scan(query, columns, 0.0).tolist() == list(range(30))
