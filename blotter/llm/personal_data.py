@@ -88,7 +88,8 @@ def entity_mentions(documents: DataFrame) -> DataFrame:
     # Words that the cut may have shortened are left out.
     before = F.regexp_extract_all(F.lower("m.before"), F.lit(r"(?<=\P{L})\p{L}{3,}+"), F.lit(0))
     after = F.regexp_extract_all(F.lower("m.after"), F.lit(r"(?<!\p{L})\p{L}{3,}+(?=\P{L})"), F.lit(0))
-    rows = documents.select(*_text_key(text), F.explode(found).alias("m"))
+    # Outer: a plain explode would first compute all matches once more, to filter on their number.
+    rows = documents.select(*_text_key(text), F.explode_outer(found).alias("m")).filter("m is not null")
     return rows.select("key_a", "key_b", "m.entity", F.array_sort(F.array_distinct(F.concat(before, after))).alias("words"))
 
 
@@ -99,7 +100,7 @@ def revealing_words(documents: DataFrame, mentions: DataFrame, least_surrounding
     spread = surroundings.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     pairs = _written(near.filter(F.col("n_both") >= least_surroundings).join(spread, "entity"), "word-pairs")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    texts = documents.select(F.explode(words).alias("word")).join(pairs.select("word").distinct(), "word")
+    texts = documents.select(F.explode_outer(words).alias("word")).join(pairs.select("word").distinct(), "word")
     pairs = pairs.join(texts.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "word")
     given_word = F.least(F.lit(1.0), F.col("n_both") / F.col("n_word"))
     information = F.log(F.lit(float(max(documents.count(), 1))) / F.col("n_entity"))
@@ -122,7 +123,7 @@ def find_personal_data(documents: DataFrame, least_surroundings: int = LEAST_SUR
     beside = mentions.select(*keys, "entity", F.explode("words").alias("word")).join(revealing, ["entity", "word"])
     beside = _written(beside.groupBy(*keys, "word").agg(F.max("share").alias("share")), "words-by-text")
     told = documents.select(*_text_key(text), text.alias("text")).join(beside.select(*keys).distinct(), keys, "left_semi")
-    words = told.select(*keys, F.explode(pattern_spans(F.col("text"), WORD)).alias("s")).withColumn("word", F.lower("s.value"))
+    words = told.select(*keys, F.explode_outer(pattern_spans(F.col("text"), WORD)).alias("s")).withColumn("word", F.lower("s.value"))
     term = F.struct("s.start", F.lit(4).alias("kind_no"), "s.end", "s.value", "share")
     terms = _written(words.join(beside, [*keys, "word"]).groupBy(*keys).agg(F.collect_set(term).alias("_terms")), "terms-by-text")
 

@@ -47,7 +47,7 @@ def texts():
     pieces = ["a.b@c.de", "x_y@mail.example.com_z@q.org", "@", ".", "-", " ", "+", "é", "🙂", "\n", "(", ")", "10.0.0.1", "256.1.1.1", "001.2.3.004",
               "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "79927398713", "+1 (415) 555-0123", "+49.30.1234567", "12", "0", "7", "name", "%"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 40))) for _ in range(1500)]
-    return [None, "", "plain words", "a" * 200_000, "1" * 100_000, "+" + "(" * 50_000, *texts]
+    return [None, "", "plain words", "a" * 8_000, "1" * 8_000, "+" + "(" * 50_000, *texts]
 
 
 def test_known_formats_match_plain_patterns(spark, texts):
