@@ -95,17 +95,19 @@ def entity_mentions(documents: DataFrame) -> DataFrame:
 
 def revealing_words(documents: DataFrame, mentions: DataFrame, least_surroundings: int = LEAST_SURROUNDINGS, least_share: float = GENERALISE_FROM) -> DataFrame:
     """``entity, word, share``: words that reveal at least ``least_share`` of an entity's information."""
+    information = F.log(F.lit(float(max(documents.count(), 1))) / F.col("n_entity"))
+    share = lambda texts: F.when(information > 0, 1 + F.log(F.least(F.lit(1.0), F.col("n_both") / F.col(texts))) / information)
     surroundings = mentions.select("entity", "words").distinct()
     near = surroundings.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"))
     spread = surroundings.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    pairs = _written(near.filter(F.col("n_both") >= least_surroundings).join(spread, "entity"), "word-pairs")
+    # A word occurs in at least the texts where it stands near any entity. That rules out common words before all texts are searched.
+    seen = mentions.select("key_a", "key_b", F.explode("words").alias("word")).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_seen"))
+    pairs = near.filter(F.col("n_both") >= least_surroundings).join(spread, "entity").join(seen, "word").filter(share("n_seen") >= least_share)
+    pairs = _written(pairs, "word-pairs")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     texts = documents.select(F.explode_outer(words).alias("word")).join(pairs.select("word").distinct(), "word")
     pairs = pairs.join(texts.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "word")
-    given_word = F.least(F.lit(1.0), F.col("n_both") / F.col("n_word"))
-    information = F.log(F.lit(float(max(documents.count(), 1))) / F.col("n_entity"))
-    share = F.when(information > 0, 1 + F.log(given_word) / information)
-    return pairs.select("entity", "word", share.alias("share")).filter(F.col("share") >= least_share)
+    return pairs.select("entity", "word", share("n_word").alias("share")).filter(F.col("share") >= least_share)
 
 
 def find_personal_data(documents: DataFrame, least_surroundings: int = LEAST_SURROUNDINGS, least_share: float = GENERALISE_FROM) -> DataFrame:
