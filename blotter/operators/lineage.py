@@ -67,3 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
     finally:
         cached.unpersist()
 
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows as a table below the shared checkpoint folder, for results that are read again.
+
+    Unlike a checkpoint it tells the planner its size, so that joins broadcast it only when it is small.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

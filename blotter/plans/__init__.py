@@ -12,9 +12,11 @@ from importlib import resources
 
 
 # Analyses whose DuckDB statement agrees with Spark only to the last bits of a double:
-# they use sin, cos and atan2, whose last bit differs between the JVM and DuckDB.
+# they use sin, cos and atan2, whose last bit differs between the JVM and DuckDB, or add doubles in another order.
 INEXACT_REFERENCE = frozenset(
     {
+        "case_mix_closure_ratio",
+        "division_boundary_review",
         "incident_station_distances",
         "nearest_station_per_incident",
         "station_distance_all_incidents",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import haversine_km, parse_double, strict_year
+from blotter.functions.geo import haversine_ratio_sql, ratio_km
 from blotter.operators.aggregates import dedupe_by_key
 from blotter.operators.codes import WEAPON_KEYWORDS, match_any_code
 from blotter.operators.joins import join_ignore_case, nearest_within_key, station_sets
@@ -132,6 +133,27 @@ def approx_station_distance_quantiles(
     )
 
 
+def division_boundary_review(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Which divisions handle incidents that lie nearer to another division's station, and how much farther their own is.
+
+    One row per handling division and division of the nearest station, also where both are the same. At equal
+    distances a division's own station wins, then the smallest name. An incident's place is its smallest (area, lat, lon),
+    NULLs first. Distances are computed once per division and place. The list of all
+    located stations travels with each division, so it should hold thousands of stations at most.
+    """
+    cases = dedupe_by_key(geocoded_incidents(incidents), ["dr_no"], ["area_name", "lat", "lon"])
+    places = cases.groupBy(F.upper("area_name").alias("division"), "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    located = clean_stations(stations).filter("lat is not null and lon is not null").select(F.upper("division").alias("name"), "lat", "lon").distinct()
+    everywhere = located.groupBy(F.lit(0).alias("list")).agg(F.collect_list(F.struct("name", "lat", "lon")).alias("sites"))
+    divisions = located.select("name", F.lit(0).alias("list")).distinct().join(everywhere, "list").select(F.col("name").alias("division"), "sites")
+    far = haversine_ratio_sql("lat", "lon", "s.lat", "s.lon")
+    ranked = f"transform(sites, s -> named_struct('far', {far}, 'foreign', s.name != division, 'name', s.name))"
+    near = places.join(divisions, "division").select("division", "n", F.expr(ranked).alias("near"))
+    near = near.select("division", "n", F.array_min("near").alias("nearest"), F.array_min(F.filter("near", lambda s: ~s["foreign"])).alias("own"))
+    extra = F.sum(F.col("n") * (ratio_km(F.col("own.far")) - ratio_km(F.col("nearest.far")))) / F.sum("n")
+    return near.groupBy("division", F.col("nearest.name").alias("nearest_division")).agg(F.sum("n").alias("n"), extra.alias("mean_extra_km"))
+
+
 def incident_station_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return incident_station_pairs(t.incidents, t.stations)
@@ -171,6 +193,11 @@ def station_distance_all_incidents_job(spark: SparkSession, root: str) -> DataFr
     return station_distance_all_incidents(t.incidents, t.stations)
 
 
+def division_boundary_review_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return division_boundary_review(t.incidents, t.stations)
+
+
 def approx_station_distance_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return approx_station_distance_quantiles(t.incidents, t.stations, t.code_lines)
