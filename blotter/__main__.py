@@ -3,7 +3,7 @@
     python -m blotter run NAME --root DATA_ROOT --out PATH [--format parquet|csv|text]
     python -m blotter list
     python -m blotter explain NAME --root DATA_ROOT [--mode formatted|simple|extended|cost]
-    python -m blotter stream NAME --source ARRIVING --work WORK [--root DATA_ROOT] [--interval "1 minute"]
+    python -m blotter stream NAME --source ARRIVING --work WORK [--updates UPDATES] [--root DATA_ROOT] [--interval "1 minute"]
 
 Parquet and CSV output replace earlier output at PATH; text output (for the
 one-column line exports) refuses an existing PATH. ``stream`` runs a streaming
@@ -37,6 +37,7 @@ STREAMS = {
     "distinct_incidents": lambda spark, a: jobs.distinct_incidents_stream(spark, a.source, a.work),
     "daily_area_counts": lambda spark, a: jobs.daily_area_counts_stream(spark, a.source, a.work),
     "weapon_alerts": lambda spark, a: jobs.weapon_alerts_stream(spark, a.source, a.work, _lookups(spark, a).code_lines),
+    "status_updates": lambda spark, a: jobs.status_updates_stream(spark, a.source, a.updates or sys.exit("--updates is needed for this job"), a.work),
     "weapon_distance": lambda spark, a: jobs.weapon_distance_stream(
         spark, a.source, a.work, _lookups(spark, a).stations, _lookups(spark, a).code_lines
     ),
@@ -61,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True, help="folder or glob where incident Parquet files arrive")
     stream.add_argument("--work", required=True, help="folder for the job's checkpoint and sink")
+    stream.add_argument("--updates", help="folder or glob where status updates arrive, for status_updates")
     stream.add_argument("--root", help="folder holding the station list and code list")
     stream.add_argument("--interval", help="keep running, one micro-batch per interval, e.g. '1 minute'")
     args = parser.parse_args(argv)

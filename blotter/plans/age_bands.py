@@ -35,6 +35,19 @@ def assault_age_bands(
     return counts.orderBy(F.col("n").desc(), F.col("age_group").asc())
 
 
+def assault_age_bands_by_function(incidents: DataFrame, phrase: str = ASSAULT_PHRASE, classify=None) -> DataFrame:
+    """:func:`assault_age_bands` with a Python rule for the bands, for rules that column expressions can't state.
+
+    ``classify`` maps a pandas Series of ages as written to one of labels, NULL for those without a band; the default is the
+    standard rule. Rows are counted by age first, so Python sees each way to write an age once a task, not every row.
+    """
+    from blotter.operators.udf import age_group_labels, classify_values  # needs pandas, which no other analysis does
+
+    ages = count_by(incidents.filter(F.col("crm_cd_desc").contains(phrase)), ["vict_age"], "rows")
+    banded = classify_values(ages, "vict_age", classify or age_group_labels, "age_group").filter(F.col("age_group").isNotNull())
+    return banded.groupBy("age_group").agg(F.sum("rows").alias("n")).orderBy(F.col("n").desc(), F.col("age_group").asc())
+
+
 def assault_age_bands_by_year(
     incidents: DataFrame,
     phrase: str = ASSAULT_PHRASE,
@@ -99,3 +112,7 @@ def closure_rate_by_age_band_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_age_band_estimate_job(spark: SparkSession, root: str) -> DataFrame:
     return sampled_age_band_estimate(Tables(spark, root).incidents_with_row_key(), row_key="row_key")
+
+
+def assault_age_bands_by_function_job(spark: SparkSession, root: str) -> DataFrame:
+    return assault_age_bands_by_function(Tables(spark, root).incidents)

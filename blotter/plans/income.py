@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import pad_zip, parse_double, parse_money
 from blotter.operators.rows import filter_positive
-from blotter.sources import Tables, write_csv, write_parquet
+from blotter.sources import Tables, read_csv_inferred, write_csv, write_parquet
 
 
 def clean_population(population: DataFrame) -> DataFrame:
@@ -45,6 +45,15 @@ def income_per_person(population: DataFrame, income: DataFrame) -> DataFrame:
     return df.select("zip_code", F.round("income_per_person", 6).alias("income_per_person"))
 
 
+def income_per_person_from_csv(spark: SparkSession, population_path: str, income_path: str) -> DataFrame:
+    """:func:`income_per_person` straight from headered CSV files whose column types are inferred.
+
+    Inference reads ZIP codes as numbers and loses their leading zeros, which are padded again.
+    """
+    text = lambda path: (lambda df: df.select([F.col(c).cast("string").alias(c) for c in df.columns]))(read_csv_inferred(spark, path))
+    return income_per_person(text(population_path), text(income_path))
+
+
 def write_income_per_person(result: DataFrame, parquet_path: str, csv_path: str | None = None) -> None:
     """Write the result as Parquet and, optionally, as headered CSV (ZIPs stay text)."""
     write_parquet(result, parquet_path)
