@@ -45,6 +45,33 @@ def map_groups(df: DataFrame, keys: list[str], fn: Callable[[pa.Table], Iterator
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+RUN_ROWS = 16_384
+
+
+def map_group_runs(df: DataFrame, keys: list[str], fn: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Like :func:`map_groups`, but ``fn`` gets many whole groups at once, one after the other, for work that numpy does on all together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) < RUN_ROWS:
+                continue
+            table = pa.Table.from_batches(waiting)
+            cols = [table.column(k).to_numpy() for k in keys]
+            # The last group may go on in the next batch.
+            same = np.logical_and.reduce([c == c[-1] for c in cols])
+            cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
+            if cut:
+                yield fn(table.slice(0, cut))
+            waiting = table.slice(cut).to_batches()
+        if sum(b.num_rows for b in waiting):
+            yield fn(pa.Table.from_batches(waiting))
+
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def in_block_pairs(df: DataFrame, key: str, member: str, block_rows: int, sizes_from: DataFrame | None = None) -> DataFrame:
     """Deal groups of two or more rows into pairs of blocks, so that any two rows of a group meet exactly once.
 
