@@ -120,6 +120,8 @@ class WordScores(dict):
 def words_of(text: str | None) -> list[str]:
     """Runs of letters, case folded, the longest cut into runs of ``WORD_LETTERS``."""
     found = _LETTERS.findall((text or "").lower())
+    # The pattern also takes in numbers such as ½ and ①, which are no letters.
+    found = [w for run in found for w in ([run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split())]
     if found and max(map(len, found)) > WORD_LETTERS:
         found = [w[i : i + WORD_LETTERS] for w in found for i in range(0, len(w), WORD_LETTERS)]
     return found

@@ -229,3 +229,8 @@ def test_empty_tables(spark):
     assert packing.pack_documents(none, os.environ["TOKENIZER_DIR"]).count() == 0
     assert fuzzy_lines.drop_repeated_lines(none).count() == 0
     assert language_id.identify_language(none, language_id.fit_languages(none, [" a", "a"])).count() == 0
+
+
+def test_numbers_are_no_letters():
+    assert language_id.words_of("½ ² ① 12 _") == [] and language_id.words_of(None) == []
+    assert language_id.words_of("a½b ÉtÉ x1") == ["a", "b", "été", "x"]
