@@ -106,6 +106,15 @@ def test_edit_distance():
         assert fuzzy_lines.edit_distance(a, b) == row[-1]
 
 
+def test_shift_distance_bounds_edit_distance():
+    rng = random.Random(8)
+    for _ in range(300):
+        a = "".join(rng.choice("abc") for _ in range(rng.randint(0, 12)))
+        b = "".join(rng.choice("abc") for _ in range(rng.randint(0, 12)))
+        assert fuzzy_lines.shift_distance(a, b) >= fuzzy_lines.edit_distance(a, b)
+    assert fuzzy_lines.shift_distance("one two three", "one three") == 4
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", "c", None])) for i in range(900)]
