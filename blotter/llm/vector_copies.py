@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.groups import Forest, in_block_pairs, map_groups
 from blotter.llm.tables import read_table
-from blotter.llm.vectors import matrix, usable, vector_dim
+from blotter.llm.vectors import matrix, usable
 from blotter.operators.graph import connected_components
 from blotter.operators.lineage import materialize
 
@@ -61,7 +62,7 @@ def _count_collisions(threshold: float, lines: np.ndarray):
         ids, copies, side, cells = ids[order], copies[order], side[order], cells[order]
         unit = matrix(group.column("vector"))[order]
         n, links, forest = len(ids), np.zeros(len(ids), np.int64), Forest(len(ids))
-        placed = unit @ lines
+        placed = unit @ lines[: unit.shape[1]]
         ordered = np.sort(placed, axis=0)
         rank, low, high = (np.empty(placed.shape, np.int16) for _ in range(3))
         for k in range(placed.shape[1]):
@@ -92,32 +93,37 @@ def _count_collisions(threshold: float, lines: np.ndarray):
     return run
 
 
+def by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, apart by the length of their vectors."""
+    length = pc.list_value_length(batch.column("vector")).to_numpy()
+    for n in np.unique(length):
+        yield batch.filter(pa.array(length == n))
+
+
 def link_similar_vectors(table: DataFrame, id: str, vector: str, threshold: float = THRESHOLD, seed: int = 9) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``.
 
     ``table`` has a unique integer ``id``. Returns per row ``id, n_links, component_id, kept``:
     the number of other vectors linked directly, the smallest id reachable by links,
-    and whether that is the row's own. Vectors that are NULL, zero, of another length than
-    most, or hold NULL or non-finite components link with nothing, as do rows without an id.
+    and whether that is the row's own. Vectors that are NULL, zero, or hold NULL or non-finite
+    components link with nothing, as do rows without an id. Only vectors of equal length are compared.
     """
-    dim = vector_dim(table, vector)
     every = table.select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"))
-    rows = every.filter(usable("vector", dim) & F.col("id").isNotNull())
+    rows = every.filter(usable("vector") & F.col("id").isNotNull())
     classes = materialize(rows.groupBy("vector").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    bits = max(0, math.ceil(math.log2(max(1, classes.count()) / CELL_ROWS)))
+    count, dim = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    bits = max(0, math.ceil(math.log2(max(1, count) / CELL_ROWS)))
     meets = (1 - math.acos(threshold) / math.pi) ** bits
     tables = 1 if bits == 0 else math.ceil(math.log(1 - CELL_RECALL) / math.log(1 - meets))
     rng = np.random.default_rng(seed)
     sides, lines = rng.standard_normal((dim, tables * bits)), rng.standard_normal((dim, PROJECTIONS))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in by_length(whole)):
             v = matrix(batch.column("vector"))
             unit = v / np.abs(v).max(1, keepdims=True)
             unit /= np.sqrt((unit * unit).sum(1, keepdims=True))
-            above = ((unit @ sides) > 0).reshape(len(v), tables, bits)
+            above = ((unit @ sides[: v.shape[1]]) > 0).reshape(len(v), tables, bits)
             cell = above.astype(np.int64) @ (1 << np.arange(bits, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("rep"), batch.column("copies"), pa.array(list(unit), pa.list_(pa.float64())), pa.array(list(cell), pa.list_(pa.int64()))],
@@ -125,7 +131,7 @@ def link_similar_vectors(table: DataFrame, id: str, vector: str, threshold: floa
             )
 
     placed = classes.select("rep", "copies", "vector").mapInArrow(cells, "id long, copies long, vector array<double>, cells array<long>")
-    dealt = placed.select("*", F.posexplode("cells").alias("table", "cell")).withColumn("cell", F.col("cell") * tables + F.col("table"))
+    dealt = placed.select("*", F.posexplode("cells").alias("table", "cell")).withColumn("cell", (F.col("cell") * tables + F.col("table")) * (dim + 1) + F.size("vector"))
     pairs = in_block_pairs(dealt, "cell", "id", BLOCK_ROWS)
     found = materialize(map_groups(pairs, ["cell", "lo", "hi"], _count_collisions(threshold, lines), "id long, links long, root long"))
 
@@ -133,7 +139,7 @@ def link_similar_vectors(table: DataFrame, id: str, vector: str, threshold: floa
     linked = connected_components(found.select("id").distinct(), edges).withColumnRenamed("id", "rep")
     counted = classes.join(found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links")), "rep", "left").join(linked, "rep", "left")
     counted = counted.select("vector", F.coalesce("component", "rep").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    alone = every.filter(~usable("vector", dim) | F.col("id").isNull()).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    alone = every.filter(~usable("vector") | F.col("id").isNull()).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     out = rows.join(counted, "vector").select("id", "n_links", "component_id").unionByName(alone)
     return out.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
 

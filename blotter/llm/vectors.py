@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vector: str, dim: int) -> Column:
-    """Whether a vector has ``dim`` finite components, none NULL, and isn't all zero."""
+def usable(vector: str, dim: int | None = None) -> Column:
+    """Whether a vector has ``dim`` (by default any number of) finite components, none NULL, and isn't all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(vector) == dim) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce((F.size(vector) == (F.size(vector) if dim is None else dim)) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def vector_dim(df: DataFrame, vector: str) -> int:
