@@ -143,6 +143,21 @@ def _make_up(rounded: DataFrame, last: DataFrame) -> DataFrame:
     return others.select("source_no", "row", "size", (1 - 2 * F.col("part")).alias("extra")).unionByName(taken.select("source_no", "row", "size", F.lit(1.0).alias("extra")))
 
 
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """Give rows that repeat a ``row``, size and source numbers of their own in ``row``; the first keeps its number.
+
+    Repeats are counted partition by partition, so that no task has to number all rows of one id.
+    """
+    key = ["source_no", "row", "size"]
+    rows = materialize(rows.withColumn("part_no", F.spark_partition_id()))
+    parts = rows.groupBy(*key, "part_no").agg(F.count(F.lit(1)).alias("here"))
+    before = F.sum("here").over(Window.partitionBy(key).orderBy("part_no")) - F.col("here")
+    place = F.row_number().over(Window.partitionBy(*key, "part_no").orderBy(F.lit(0)))
+    placed = rows.withColumn("place", place).join(parts.select(*key, "part_no", before.alias("before")), [*key, "part_no"])
+    number = F.col("before") + F.col("place") - 1
+    return placed.withColumn("row", F.when(number > 0, F.xxhash64("row", number)).otherwise(F.col("row"))).select(rows.columns).drop("part_no")
+
+
 def mix_sources(documents: DataFrame, size: Column, seed: int = 11, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Decide how many copies of each document a mix takes so that sources meet their target weights.
 
@@ -150,7 +165,7 @@ def mix_sources(documents: DataFrame, size: Column, seed: int = 11, max_repeats:
     last, weigh 1, 2, 3, repeating; their targets add up to the size of all documents
     unless every source is at its limit. Returns ``doc_id, source, size, source_size,
     target, copies``. Documents of size 0 are taken 0 times. The same rows give the
-    same mix; rows that repeat an id, a size and a source share one decision.
+    same mix; rows that repeat an id, a size and a source are decided one by one.
     """
     sized = documents.select("doc_id", "source", size.alias("size"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
@@ -164,7 +179,7 @@ def mix_sources(documents: DataFrame, size: Column, seed: int = 11, max_repeats:
     joined = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select(
         "doc_id", sized["source"], "size", "source_size", "target", "source_no", "n", rate.alias("rate")
     )
-    joined = materialize(joined.withColumn("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))))
+    joined = materialize(_number_repeats(joined.withColumn("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))))
     nodes = F.ceil(F.col("n") / GROUP_ROWS).cast("long")
     level = joined.filter("size > 0").select(
         "source_no", F.pmod(F.xxhash64("row"), nodes).alias("node"), "row", F.col("size").cast("double").alias("size"), (F.col("rate") - F.floor("rate")).alias("part")
