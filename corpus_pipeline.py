@@ -19,7 +19,7 @@ from blotter.llm.ngram_join import ngram_jaccard_join
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import KEEP_SCORE, fit_quality, score_quality
 from blotter.llm.tables import read_table
-from blotter.operators.lineage import scratch_path
+from blotter.operators.lineage import scratch_path, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,16 +39,26 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return cleaned.select(docs.columns)
 
 
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    """Every document once, with ``_row``, a number of its own also where different documents share an id."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    repeated = stored(rows.groupBy("_row").count().filter("count > 1").select("_row"), "repeated-rows")
+    once = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(repeated, "_row", "left_anti").unionByName(once)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    extra = ngram_jaccard_join(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near-duplicates, and repeated rows once."""
+    rows = _distinct_rows(docs)
+    extra = ngram_jaccard_join(rows.select(F.col("_row").alias("doc_id"), "text")).filter("not kept")
+    return rows.join(extra.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take every document as often as the mix of sources asks for: not at all, once, or repeated."""
-    copies = mix_sources(docs, word_count("text")).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    numbered = docs.withColumn("doc_id", F.xxhash64("doc_id", "source", "text"))
+    copies = mix_sources(numbered, word_count("text")).filter("copies > 0").groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies"))
+    taken = _distinct_rows(docs).join(copies, "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(docs.columns)
 
 
