@@ -7,6 +7,7 @@ from blotter.functions import flag_not_in, fold_case, format_line
 from blotter.operators.aggregates import conditional_counts, count_and_mean, count_by, dedupe_by_key, rate_by, rounded_ratio
 from blotter.operators.codes import explode_tokens, match_any_code
 from blotter.operators.joins import join_ignore_case
+from blotter.operators.lineage import stored
 from blotter.operators.rows import (
     cast_columns,
     drop_missing,
@@ -100,3 +101,10 @@ def test_join_and_text_helpers(spark):
         flag_not_in(F.lit("UNK"), ["UNK"]).alias("z"),
     ).first()
     assert (row.l, row.f, row.z) == ("ab", "3|x|1.01", 0)
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    kept = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    assert files() <= before and kept.count() == 7
