@@ -2,7 +2,10 @@
 
 import glob
 import os
+import random
 
+from blotter.operators.graph import connected_components
+from blotter.operators.lineage import checkpoint_dir, stored
 from blotter.plans import age_bands, history, network, stations
 from blotter.sources import Tables
 from blotter.streaming import jobs
@@ -90,3 +93,22 @@ def test_near_points_link_at_every_latitude(spark):
     points = [("a", 0.0, 10.0), ("b", 0.0, 10.00036), ("c", 60.0, 10.0), ("d", 60.0, 10.00072), ("e", -88.0, 10.0), ("f", -88.0, 10.0103), ("g", 0.0, 10.00126)]
     found = network.proximity_edges(spark.createDataFrame(points, "id string, lat double, lon double"), 0.05)
     assert sorted(tuple(r) for r in found.collect()) == [("a", "b"), ("c", "d"), ("e", "f")]
+
+
+def test_dense_places_cluster_without_listing_their_pairs(spark):
+    """Made-up points: a dense block, scattered ones, some around a pole and some that lie beyond it."""
+    rng = random.Random(4)
+    places = {(round(34 + rng.random() * 0.002, 4), round(-118 + rng.random() * 0.002, 4)) for _ in range(300)}
+    places |= {(34 + rng.random() * 0.01, -118.1 + rng.random() * 0.01) for _ in range(400)}
+    places |= {(89.999 + rng.random() * 0.001, rng.uniform(-170, 170)) for _ in range(40)} | {(200.0, 10.0), (200.0, 10.0001), (200.0, 90.0)}
+    points = stored(spark.createDataFrame([(f"{i:04}", *p) for i, p in enumerate(sorted(places))], "id string, lat double, lon double"), "points")
+    expected = connected_components(points, network.proximity_edges(points, 0.05))
+    found = network.proximity_components(points, 0.05)
+    assert sorted(map(tuple, found.select("id", "component").collect())) == sorted(map(tuple, expected.collect()))
+    # Far fewer links than pairs: the dense block alone has thousands.
+    dense = stored(points.filter("lat < 34.0021 and lon > -118.01"), "dense")
+    written = lambda: set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/blotter-edges-*"))
+    before = written()
+    network.proximity_components(dense, 0.05).count()
+    most = max(spark.read.parquet(p).count() for p in written() - before)
+    assert most < network.proximity_edges(dense, 0.05).count() / 10
