@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Never present in text data: makes only unquoted empty fields read as NULL.
 NULL_SENTINEL = "\u0001"
-# Quoted fields may hold line breaks. Pass multiLine=False for files known to have none: Spark can then split them.
+# Quoted fields may hold line breaks. Pass multiLine=False for files that have none (see has_line_breaks): Spark can then split them.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 
 
@@ -44,6 +45,20 @@ def read_csv_strings(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**opts).csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file may hold line breaks inside quoted values, so that its lines are not its records.
+
+    Every line is looked at, in as many tasks as the file has parts, up to the first such one: it holds an odd
+    number of quotes, or a carriage return before its end. Lines of nothing but white space count too, as
+    Spark skips them when it reads line by line.
+    """
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"')))
+    inner_return = F.instr(value, "\r").between(1, F.length(value) - 1)
+    unlike = (quotes % 2 == 1) | inner_return | value.rlike(r"^[\x00-\x20]+$")
+    return not spark.read.text(path, lineSep="\n").filter(unlike).isEmpty()
+
+
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """Headered CSV with column types inferred by an extra pass over the data.
 
@@ -52,6 +67,8 @@ def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """
     opts = dict(CSV_DIALECT)
     opts["inferSchema"] = "true"
+    if "multiLine" not in options:
+        opts["multiLine"] = str(has_line_breaks(spark, path)).lower()
     opts.update({k: str(v) for k, v in options.items()})
     return spark.read.options(**opts).csv(path)
 

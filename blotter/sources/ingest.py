@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.sources.files import read_csv_inferred, read_csv_strings, write_parquet
+from blotter.sources.files import has_line_breaks, read_csv_inferred, read_csv_strings, write_parquet
 
 
 def dataset_stem(path: str) -> str:
@@ -35,23 +35,24 @@ def _named(sources: Mapping[str, str] | Sequence[str]) -> dict[str, str]:
 
 
 def csv_to_parquet(
-    spark: SparkSession, sources: Mapping[str, str] | Sequence[str], out_dir: str, normalize_headers: bool = False, line_breaks: bool = True
+    spark: SparkSession, sources: Mapping[str, str] | Sequence[str], out_dir: str, normalize_headers: bool = False, line_breaks: bool | None = None
 ) -> DataFrame:
     """Convert each headered CSV into its own all-string Parquet dataset ``<out_dir>/<stem>.parquet``.
 
     No type inference, trimming, deduplication or filtering: values are copied
     as text and NULL stays NULL. Column names are the header names, or with
     ``normalize_headers`` the names the jobs expect (see :func:`normalize_header`),
-    for raw files whose headers are written like 'Date Rptd'. Say ``line_breaks=False``
-    for files without line breaks inside quoted values: Spark then splits a large file
-    over many tasks, and otherwise reads each file in one. Earlier output is
-    replaced. Returns one row per source with the row count of the written
+    for raw files whose headers are written like 'Date Rptd'. A large file is split over
+    many tasks unless it has line breaks inside quoted values, which only one task can
+    follow. ``line_breaks`` tells whether it has; by default an extra pass over
+    the lines finds out. Earlier output is replaced. Returns one row per source with the row count of the written
     dataset, read back from Parquet.
     """
     counts = []
     for name, path in _named(sources).items():
         target = f"{out_dir.rstrip('/')}/{name}.parquet"
-        df = read_csv_strings(spark, path, multiLine=str(line_breaks).lower())
+        whole = has_line_breaks(spark, path) if line_breaks is None else line_breaks
+        df = read_csv_strings(spark, path, multiLine=str(whole).lower())
         if normalize_headers:
             renamed = [normalize_header(c) for c in df.columns]
             if len(set(renamed)) != len(renamed):

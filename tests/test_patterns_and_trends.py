@@ -164,3 +164,21 @@ def test_large_csv_is_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [tuple(r) for r in counts] == [("big", 200_000)]
     assert spark.read.parquet(f"{scratch}/out/big.parquet").agg(F.count_distinct("some_name")).first()[0] == 200_000
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_is_split_unless_quoted_values_hold_line_breaks(spark, scratch, end):
+    lines = "".join(f'{i},"x ""{i}"", y"{end}' for i in range(60_000))
+    for name, more in (("plain", ""), ("broken", f'60000,"two\nlines"{end}')):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as f:
+            f.write(f"a,b{end}{lines}{more}")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        counts = csv_to_parquet(spark, [f"{scratch}/plain.csv", f"{scratch}/broken.csv"], f"{scratch}/out").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in counts] == [("plain", 60_000), ("broken", 60_001)]
+    assert len(glob.glob(f"{scratch}/out/plain.parquet/*.parquet")) > 3
+    assert spark.read.parquet(f"{scratch}/out/plain.parquet").filter("b = concat('x \"', a, '\", y')").count() == 60_000
+    assert spark.read.parquet(f"{scratch}/out/broken.parquet").filter("b = 'two\nlines'").count() == 1
