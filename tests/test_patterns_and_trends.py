@@ -84,6 +84,23 @@ def test_latest_before(spark):
     got = sorted(map(tuple, join_latest_before(asked, told, ["k"], "at", "since").collect()), key=repr)
     assert got == sorted([("a", 5, 4, None), ("a", 5, 4, None), ("a", 3, 1, "x"), ("a", 1, None, None), ("b", 9, None, None), (None, 4, 2, "n")], key=repr)
 
+def test_code_sets_meet_only_on_what_they_must_share(spark):
+    sets = spark.createDataFrame([(list("abcd"), 4), (list("abcd"), 3), (list("abc"), 2), (["a"], 1)], "ranked array<string>, n int")
+    met = {n: sorted("".join(r[2:]) for r in patterns.meeting_points(sets.filter(F.col("n") == n), "ranked", F.col("n")).collect()) for n in (1, 2, 3, 4)}
+    assert met == {4: ["abc"], 3: ["abc", "abd", "acd", "bcd"], 2: ["abb", "acc", "bcc"], 1: ["aaa"]}
+
+
+@pytest.mark.parametrize("least", [0.51, 0.6, 2 / 3, 0.75, 1.0])
+def test_similar_code_sets_match_brute_force(spark, least):
+    rng = random.Random(3)
+    sets = sorted({tuple(sorted(rng.sample("abcdefghijkl", rng.randint(1, 10)))) for _ in range(250)})
+    left, right = sets[::2], sets[1::2] + sets[:20]
+    frame = lambda rows: spark.createDataFrame([(list(r),) for r in sorted(set(rows))], "codes array<string>")
+    got = sorted(("".join(r.codes), "".join(r.other_codes), r.similarity) for r in patterns.similar_code_sets(frame(left), frame(right), least).collect())
+    alike = lambda a, b: len({*a} & {*b}) / len({*a} | {*b})
+    assert got == sorted(("".join(a), "".join(b), alike(a, b)) for a in set(left) for b in set(right) if alike(a, b) >= least) and got
+
+
 
 def test_spike_needs_a_year_and_more_than_the_bound(spark):
     monday = dt.date(2020, 1, 6)
