@@ -10,7 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_crowded, join_latest_before, join_recent_nearby
+from blotter.operators.joins import crowded_keys, join_crowded, join_latest_before, join_recent_nearby
 from blotter.plans import patterns, stations, trends
 from blotter.sources import Tables
 from blotter.sources.ingest import csv_to_parquet
@@ -30,6 +30,12 @@ def test_crowded_keys_lose_and_repeat_no_pair(spark):
     assert got == sorted((r.a, r.b) for r in left.join(right, "k").collect()) and len(got) > 2000
 
 
+def test_crowded_keys_are_found_by_a_share_of_the_rows(spark):
+    df = spark.range(60_000).select(F.when(F.col("id") < 20_000, "hot").otherwise(F.col("id").cast("string")).alias("k"), "id")
+    ((key, n),) = crowded_keys(df, ["k"], 5_000, "n").collect()
+    assert key == "hot" and 14_000 < n < 26_000
+
+
 @pytest.mark.parametrize("lat", [34.0, -0.001, 84.0])
 def test_nearby_events_match_brute_force(spark, lat):
     rng = random.Random(5)
@@ -78,12 +84,6 @@ def test_leads_match_brute_force(spark):
     assert got == expected and len(got) > 50
 
 
-def test_latest_before(spark):
-    asked = spark.createDataFrame([("a", 5), ("a", 5), ("a", 3), ("a", 1), ("b", 9), (None, 4)], "k string, at int")
-    told = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("a", 4, None), (None, 2, "n")], "k string, since int, v string")
-    got = sorted(map(tuple, join_latest_before(asked, told, ["k"], "at", "since").collect()), key=repr)
-    assert got == sorted([("a", 5, 4, None), ("a", 5, 4, None), ("a", 3, 1, "x"), ("a", 1, None, None), ("b", 9, None, None), (None, 4, 2, "n")], key=repr)
-
 def test_code_sets_meet_only_on_what_they_must_share(spark):
     sets = spark.createDataFrame([(list("abcd"), 4), (list("abcd"), 3), (list("abc"), 2), (["a"], 1)], "ranked array<string>, n int")
     met = {n: sorted("".join(r[2:]) for r in patterns.meeting_points(sets.filter(F.col("n") == n), "ranked", F.col("n")).collect()) for n in (1, 2, 3, 4)}
@@ -101,6 +101,12 @@ def test_similar_code_sets_match_brute_force(spark, least):
     assert got == sorted(("".join(a), "".join(b), alike(a, b)) for a in set(left) for b in set(right) if alike(a, b) >= least) and got
 
 
+def test_latest_before(spark):
+    asked = spark.createDataFrame([("a", 5), ("a", 5), ("a", 3), ("a", 1), ("b", 9), (None, 4)], "k string, at int")
+    told = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("a", 4, None), (None, 2, "n")], "k string, since int, v string")
+    got = sorted(map(tuple, join_latest_before(asked, told, ["k"], "at", "since").collect()), key=repr)
+    assert got == sorted([("a", 5, 4, None), ("a", 5, 4, None), ("a", 3, 1, "x"), ("a", 1, None, None), ("b", 9, None, None), (None, 4, 2, "n")], key=repr)
+
 
 def test_spike_needs_a_year_and_more_than_the_bound(spark):
     monday = dt.date(2020, 1, 6)
