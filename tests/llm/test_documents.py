@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import re
 import zlib
 from collections import Counter
@@ -106,6 +107,16 @@ def test_edit_distance():
         assert fuzzy_lines.edit_distance(a, b) == row[-1]
 
 
+def test_counting_runs_takes_little_more_than_its_result():
+    texts = [f"{i} " * 60 for i in range(3000)]
+    tracemalloc.start()
+    counts = fuzzy_lines.run_counts(texts, 3, 4096)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum(1).tolist() == [len(t) - 2 for t in texts]
+    assert most < 1.5 * counts.nbytes
+
+
 def test_shift_distance_bounds_edit_distance():
     rng = random.Random(8)
     for _ in range(300):
