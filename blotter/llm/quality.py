@@ -95,20 +95,25 @@ def train(texts: pa.Array, labels: np.ndarray, bits: int = 17, dim: int = 8, epo
     share = float(labels.mean()) if len(labels) else 1.0
     if share in (0.0, 1.0):
         return QualityModel(bits, np.zeros(1 << bits), 500.0 if share else -500.0)
-    rows: list[tuple[np.ndarray, np.ndarray]] = []
+    # One array for all texts, not one each: thousands of small ones would leave the driver's memory in pieces that it never gives back.
+    # A text of n bytes has 3 n + 1 features at most, and room that is not used takes no memory.
+    room = 3 * texts.nbytes + len(texts)
+    buckets, parts, starts = np.empty(room, np.int32), np.empty(room, np.float32), [0]
     for a, b, data, offsets in utf8_slices(texts):
         ids, bounds = features(data, offsets, bits)
         for i in range(b - a):
             unique, count = np.unique(ids[bounds[i] : bounds[i + 1]], return_counts=True)
-            rows.append((unique, (count / (count.sum() + NEUTRAL_FEATURES)).astype(np.float32)))
+            here = slice(starts[-1], starts[-1] + len(unique))
+            buckets[here], parts[here] = unique, count / (count.sum() + NEUTRAL_FEATURES)
+            starts.append(here.stop)
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1.0 / dim, 1.0 / dim, (1 << bits, dim)).astype(np.float32)
     out = np.zeros((2, dim), np.float32)
     bias = np.zeros(2, np.float32)
-    steps, total = 0, epochs * len(rows)
+    steps, total = 0, epochs * len(texts)
     for _ in range(epochs):
-        for i in rng.permutation(len(rows)):
-            ids, part = rows[i]
+        for i in rng.permutation(len(texts)):
+            ids, part = buckets[starts[i] : starts[i + 1]], parts[starts[i] : starts[i + 1]]
             hidden = part @ vectors[ids] if len(ids) else np.zeros(dim, np.float32)
             logits = out @ hidden + bias
             p = np.exp(logits - logits.max())

@@ -2,7 +2,10 @@
 
 import hashlib
 import os
+import pickle
 import random
+import subprocess
+import sys
 import tracemalloc
 import re
 import zlib
@@ -12,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import fuzzy_lines, language_id, mixing, ngram_join, packing, quality, repeated_spans, secret_scan
+from blotter.llm import fuzzy_lines, groups, language_id, mixing, ngram_join, packing, quality, repeated_spans, secret_scan
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string, copies string"
 
@@ -225,6 +228,37 @@ def test_quality_on_held_out_rows(spark, sample_root):
     assert right > 0.97
 
 
+MEMORY_AFTER_TRAINING = """
+import re
+import numpy as np, pyarrow as pa
+from blotter.llm import quality
+
+def used():
+    return sum(map(int, re.findall(r"\\nPrivate_Dirty:\\s+(\\d+)", open("/proc/self/smaps_rollup").read()))) / 1024
+
+letters = np.random.default_rng(1).integers(97, 123, (6000, 3000), np.uint8)
+letters[:, ::6] = 32
+texts = pa.array([row.tobytes().decode() for row in letters])
+quality.train(texts.slice(0, 10), np.arange(10) % 2, epochs=1)
+before = used()
+quality.train(texts, np.arange(6000) % 2, epochs=1)
+print(used() - before)
+"""
+
+
+def test_training_gives_its_memory_back():
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(quality.__file__))))
+    done = subprocess.run([sys.executable, "-c", MEMORY_AFTER_TRAINING], cwd=folder, capture_output=True, text=True, check=True)
+    assert float(done.stdout) < 60
+
+
+def test_slot_filters_are_sent_as_bits(spark):
+    values = [0, 5, 32_767, 32_768, groups.FILTER_BITS - 1]
+    found = groups.slot_filter(spark.createDataFrame([(v,) for v in values], "slot long"), "slot")
+    assert found[np.array([*values, 1, 32_766, 32_769])].tolist() == [True] * 5 + [False] * 3
+    assert len(pickle.dumps(found)) < groups.FILTER_BITS / 7
+
+
 def test_language_on_held_out_rows(spark, sample_root):
     root = os.path.join(os.path.dirname(sample_root), "sf0.01")
     known = spark.read.parquet(f"{root}/documents.parquet").filter("lang is not null and text rlike '[a-z]'").select("doc_id", "lang")
