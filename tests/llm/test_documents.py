@@ -97,6 +97,41 @@ def test_near_equal_lines_of_all_lengths_are_found(spark):
     assert not dropped[:, :, 0].any() and (dropped[:, :, 1].mean(0) >= 0.95).all()
 
 
+def test_lines_with_edits_all_over_are_found(spark):
+    """Nine of a hundred letters replaced, dropped or doubled, which is just within the similarity of near-equal lines."""
+    rng = random.Random(12)
+    texts = []
+    for size in (60, 150, 400) * 100:
+        line = " ".join("".join(rng.choice("abcdefghijklmnopqrst") for _ in range(6)) for _ in range(size // 7))
+        edited = list(line)
+        for at in rng.sample([i for i, c in enumerate(line) if c != " "], int(0.09 * len(line))):
+            edited[at] = rng.choice(["z", "", 2 * edited[at]])
+        texts += [line, "".join(edited)]
+    got = fuzzy_lines.drop_repeated_lines(documents(spark, texts)).toPandas()
+    dropped = got.sort_values("doc_id").n_dropped.to_numpy().reshape(-1, 3, 2)
+    assert not dropped[:, :, 0].any() and (dropped[:, :, 1].mean(0) >= 0.9).all()
+
+
+def test_lines_of_few_different_runs_are_found(spark):
+    lines = ["ab" * 300, "ab" * 290 + "xyz", "c" * 500, "c" * 480, "ab" * 100]
+    got = {r.doc_id: r.n_dropped for r in fuzzy_lines.drop_repeated_lines(documents(spark, lines)).collect()}
+    assert [got[i] for i in range(5)] == [0, 1, 0, 1, 0]
+
+
+def test_pairs_side_by_side_match_single_comparisons():
+    rng = random.Random(2)
+    pairs = [("", ""), ("", "a"), ("a" * 7000, "a" * 6900), ("a" * 7000, "b" * 7000)]
+    for k in range(600):
+        a = "".join(rng.choice("ab\u00e9" if k % 2 else "ab") for _ in range(rng.randint(0, 60)))
+        b = list(a)
+        for _ in range(rng.randint(0, 9) if a else 0):
+            b[rng.randrange(len(b))] = rng.choice(["", "a", "bc", "c"])
+        pairs.append((a, "".join(b)))
+    for similarity in (0.9, 0.6):
+        found = fuzzy_lines.alike_pairs(pairs, similarity).tolist()
+        assert found == [fuzzy_lines.alike(a, b, similarity) for a, b in pairs] and 0 < sum(found) < len(pairs)
+
+
 def test_edit_distance():
     rng = random.Random(1)
     for _ in range(300):
